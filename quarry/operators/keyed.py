@@ -15,16 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One row per ``key``: the row greatest in ``order`` (NULL is smallest).
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per ``key`` (a column or a list of columns): the row greatest
+    in ``order`` (NULL is smallest).
 
     Rows equal in ``order`` are told apart by their remaining columns, so the
     choice is deterministic whatever the input partitioning.
     """
-    rest = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(f"`{c}`") for c in rest])
-    best = df.groupBy(key).agg(F.max(packed).alias("_best"))
-    return best.select(key, *[F.col("_best").getField(c).alias(c) for c in rest])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return best.select(*keys, *[F.col("_best").getField(c).alias(c) for c in rest])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,7 +56,7 @@ class KeyedTable:
     version again (a replayed stream batch) produces the same content.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[Column]):
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: Sequence[Column]):
         self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, list(order)
 
     def versions(self) -> list[int]:

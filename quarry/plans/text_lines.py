@@ -149,6 +149,8 @@ _WORD_FREQ_SQL = f"""
 SELECT word, count(*)::BIGINT AS n FROM (SELECT unnest({_WS_TOKENS}) AS word FROM text_lines) GROUP BY word
 """
 
+WORD_FREQUENCIES_SQL = _WORD_FREQ_SQL
+
 WORD_FREQUENCY_SORTED_SQL = f"""
 SELECT word, n, (row_number() OVER (ORDER BY word))::INTEGER AS rank FROM ({_WORD_FREQ_SQL})
 """

@@ -268,6 +268,32 @@ def _count_partition(batches: Iterator[pd.DataFrame], selector) -> Iterator[pd.D
         yield pd.DataFrame({"page_id": pdf["page_id"].tolist(), "n": counts}).astype({"n": "int64"})
 
 
+def _first_partition(batches: Iterator[pd.DataFrame], selector, carry) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        texts = []
+        for html in pdf["html"].tolist():
+            found = parse_page(html, [selector]) if html else []
+            texts.append(found[0][2] if found else None)
+        out = pd.DataFrame({"page_id": pdf["page_id"].tolist(), "text": texts})
+        for c in carry:
+            out[c] = pdf[c].to_numpy()
+        yield out
+
+
+def first_match_text(pages: DataFrame, selector: Selector, carry: Sequence[str] = ()) -> DataFrame:
+    """(page_id, text, carry...): text of the first match on every page, NULL
+    when there is none. One output row per input row, so it also works on
+    streams, where a later join back to the pages is not possible."""
+    carry = tuple(carry)
+    fields = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
+    schema = "page_id long, text string" + "".join(f", {c} {fields[c]}" for c in carry)
+
+    def run(batches):
+        return _first_partition(batches, selector, carry)
+
+    return pages.select("page_id", "html", *carry).mapInPandas(run, schema)
+
+
 def extract_elements(pages: DataFrame, selectors: Sequence[Selector], carry: Sequence[str] = ()) -> DataFrame:
     """One row per selector match of every page, plus ``carry`` columns copied from the page.
 
