@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quarry.functions.scraped import share_count, strip_blank, url_host, url_param
 from quarry.functions.text import UNICODE_SPACE_CLASS
 from quarry.functions.times import utc_minute_label
-from quarry.operators.keyed import latest_per_key
-from quarry.session import table
+from quarry.operators.keyed import KeyedTable, latest_per_key
+from quarry.session import fresh_path, table
 from quarry.sources.html import Selector, count_elements, extract_elements
 
 # Site prefixes and page kinds of the stored crawl.
@@ -214,8 +214,33 @@ def ranking_logins(spark: SparkSession, root: str, n: int = TOP_CONTRIBUTORS) ->
     return rows.select("page_id", F.col("child_text").alias("login")).distinct()
 
 
+def page_store(spark: SparkSession, path: str) -> KeyedTable:
+    """Store of the latest successful fetch per URL (fetched_at, then page_id)."""
+    return KeyedTable(spark, path, "url", [F.col("fetched_at"), F.col("page_id")])
+
+
+def merge_crawl_batch(store: KeyedTable, batch: DataFrame, version: int | None = None) -> int:
+    """Merge a crawl batch into the store: only status 200 rows count."""
+    ok = batch.where(F.col("status") == 200).select("url", "page_id", "fetched_at", "html")
+    return store.merge(ok, version)
+
+
+def page_store_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all stored crawl rows into a fresh page store and return it."""
+    store = page_store(spark, fresh_path(spark, "page-store"))
+    merge_crawl_batch(store, crawl_pages(spark, root))
+    return store.read().select("url", "page_id", "fetched_at", "html")
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
+PAGE_STORE_UPSERT_SQL = """
+SELECT url, page_id, fetched_at, html FROM (
+  SELECT url, page_id, fetched_at, html,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM crawl_pages WHERE status = 200) WHERE rn = 1
+"""
+
 PAGE_FETCH_AUDIT_SQL = """
 SELECT host, status, sum(k)::BIGINT AS n_rows, count(*)::BIGINT AS n_urls, count(*) FILTER (WHERE k > 1)::BIGINT AS n_refetched_urls
 FROM (SELECT lower(regexp_extract(url, '://([^/?]*)', 1)) AS host, status, url, count(*) AS k

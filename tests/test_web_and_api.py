@@ -9,6 +9,7 @@ from tests.helpers import assert_matches_sql, duckdb_over
 
 SQL_CASES = [
     (crawl.page_fetch_audit, crawl.PAGE_FETCH_AUDIT_SQL),
+    (crawl.page_store_upsert, crawl.PAGE_STORE_UPSERT_SQL),
     (api.contributor_repositories, api.CONTRIBUTOR_REPOSITORIES_SQL),
     (api.mean_stars_per_contributor, api.MEAN_STARS_PER_CONTRIBUTOR_SQL),
     (api.catalogue_reservations, api.CATALOGUE_RESERVATIONS_SQL),
@@ -127,3 +128,16 @@ def test_failed_responses_literals(spark):
     df = spark.createDataFrame(data, "response_id long, endpoint string, status int, body string")
     got = {r.response_id: r.reason for r in api.response_problems(df).collect()}
     assert got == {2: "shape", 3: "unparsable", 5: "shape", 6: "status"}
+
+
+def test_page_store_merges_in_any_order(spark, sf001):
+    from quarry.session import fresh_path
+    from tests.helpers import rows_of
+
+    pages = spark.read.parquet(f"{sf001}/crawl_pages.parquet")
+    expected = rows_of(crawl.page_store_upsert(spark, sf001).toPandas())
+    parts = pages.randomSplit([1.0, 1.0, 1.0], seed=3)
+    store = crawl.page_store(spark, fresh_path(spark, "test-page-store"))
+    for i in (2, 0, 1, 2):
+        crawl.merge_crawl_batch(store, parts[i])
+    assert rows_of(store.read().select("url", "page_id", "fetched_at", "html").toPandas()) == expected
