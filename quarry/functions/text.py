@@ -56,12 +56,14 @@ def tail_pattern_count(c) -> Column:
     Positions 0..L-3 are tested, so the final pair itself never counts;
     strings shorter than two characters give 0.
     """
-    s = _col(c)
-    n = F.char_length(s)
-    tail = F.substring(s, -2, 2)
-    hits = F.filter(F.sequence(F.lit(1), n - 2), lambda i: F.substring(s, i, 2) == tail)
-    # sequence(1, 0) would count down, so short strings are handled first.
-    return F.when(n < 3, F.lit(0)).otherwise(F.size(hits)).cast("int")
+    chars = F.regexp_extract_all(_col(c), F.lit("(?s)."), F.lit(0))
+    n = F.size(chars)
+    first, second = F.element_at(chars, -2), F.element_at(chars, -1)
+    # Pairs (i, i+1) for i = 0..L-3, compared with the final pair in one pass.
+    lefts = F.slice(chars, F.lit(1), F.greatest(n - 2, F.lit(0)))
+    rights = F.slice(chars, F.lit(2), F.greatest(n - 2, F.lit(0)))
+    hits = F.zip_with(lefts, rights, lambda a, b: (a == first) & (b == second))
+    return F.when(n < 3, F.lit(0)).otherwise(F.size(F.filter(hits, lambda h: h))).cast("int")
 
 
 def count_matching_ends(tokens: Column) -> Column:

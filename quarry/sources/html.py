@@ -304,7 +304,7 @@ def extract_elements(pages: DataFrame, selectors: Sequence[Selector], carry: Seq
     carry = tuple(carry)
     fields = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
     schema = OUTPUT_SCHEMA + "".join(f", {c} {fields[c]}" for c in carry)
-    src = pages.select("page_id", "html", *carry)
+    src = _spread(pages.select("page_id", "html", *carry))
 
     def run(batches):
         return _extract_partition(batches, selectors, carry)
@@ -318,7 +318,19 @@ def count_elements(pages: DataFrame, selector: Selector) -> DataFrame:
     def run(batches):
         return _count_partition(batches, selector)
 
-    return pages.select("page_id", "html").mapInPandas(run, "page_id long, n long")
+    return _spread(pages.select("page_id", "html")).mapInPandas(run, "page_id long, n long")
+
+
+def _spread(pages: DataFrame) -> DataFrame:
+    """At least one partition per core for the parse, unless already so.
+
+    Large crawls arrive in many partitions and are left as they are; a small
+    table stored as one file would otherwise be parsed by a single task.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores)
 
 
 def _ship_by_value() -> None:
