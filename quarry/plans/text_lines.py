@@ -46,6 +46,13 @@ def word_count_lines(spark: SparkSession, root: str) -> DataFrame:
     return count_tokens(lines, jvm_space_tokens("value"))
 
 
+def word_count_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """``word_count_lines`` over plain-text files read one row per line."""
+    from quarry.sources.files import scan_text_files
+
+    return count_tokens(scan_text_files(spark, path), jvm_space_tokens("value"))
+
+
 def word_count_lower(spark: SparkSession, root: str) -> DataFrame:
     """Lowercased word count, split on every single space, all empty tokens kept."""
     lines = _lines(spark, root).select("value")

@@ -15,7 +15,7 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     Columns: file_name (base name), value. Line numbers are not recoverable
     from a splittable text scan; jobs that need them read a line table.
     """
-    df = spark.read.text(path)
+    df = spark.read.text(path, recursiveFileLookup=True)
     return df.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("file_name"), "value")
 
 
@@ -24,6 +24,26 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
 CSV_NULL = "\\N"
 
 
+def scan_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stored web pages, one file per page: (file_name, html).
+
+    Each file is read whole, as a page must be parsed whole; files are
+    spread over tasks one page at a time.
+    """
+    df = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return df.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("file_name"),
+                     F.col("value").alias("html"))
+
+
+def scan_json_responses(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Stored API response bodies, one JSON document per file, as typed rows.
+
+    Unparsable files give a row of NULLs rather than failing the job.
+    """
+    df = spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
+    return df.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
+
+
 def scan_csv_strings(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                      null_value: str | None = None) -> DataFrame:
     """Header CSV with every column read as text (no type inference).
