@@ -62,3 +62,42 @@ def test_extra_trees_separable_data(spark):
     # A fixed seed grows the same forest.
     again = ExtraTreesClassifier(["a", "b", "c"], "label", n_trees=20, max_depth=8, seed=0).fit(df)
     assert np.array_equal(model.feat, again.feat) and np.allclose(model.cut, again.cut)
+
+
+def test_holdout_accuracy_of_all_models(spark, sf001):
+    rows = {r.model: r for r in tt.terrain_holdout_accuracy(spark, sf001).collect()}
+    assert set(rows) == {"forest_raw", "forest_prepared", "extra_trees_prepared"}
+    for r in rows.values():
+        assert r.n_test > 0 and r.accuracy >= 0.5, r
+
+
+def test_imputation_quality_and_untouched_values(spark, sf001):
+    rows = {r.split: r for r in tt.terrain_imputation(spark, sf001).collect()}
+    assert rows["held_out"].r2 >= 0.8 and rows["train"].n > rows["held_out"].n
+    train, test = tt.prepared_tables(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/terrain_train.parquet")
+    joined = raw.alias("r").join(train.alias("p"), "id")
+    changed = joined.where((F.col("r.hillshade_3pm") != 0) & (F.col("r.hillshade_3pm") != F.col("p.hillshade_3pm"))).count()
+    assert changed == 0
+    assert train.where(F.col("hillshade_3pm") == 0).count() <= raw.where(F.col("hillshade_3pm") == 0).count()
+
+
+def test_feature_importances(spark, sf001):
+    rows = tt.terrain_feature_importances(spark, sf001).collect()
+    assert len(rows) == 54
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-6
+    assert all(r.importance >= 0 and r.stddev >= 0 for r in rows)
+    top3 = {r.feature for r in rows if r.rank <= 3}
+    assert "elevation" in top3
+    assert sorted(r.rank for r in rows) == list(range(1, 55))
+
+
+def test_baseline_predictions_cover_every_test_cell(spark, sf001, tmp_path):
+    pred = tt.terrain_baseline_forest(spark, sf001)
+    test_ids = spark.read.parquet(f"{sf001}/terrain_test.parquet").select("id")
+    assert pred.count() == test_ids.count() == pred.select("id").distinct().count()
+    assert pred.where((F.col("cover_type") < 1) | (F.col("cover_type") > 7)).count() == 0
+    out = str(tmp_path / "pred")
+    tt.write_predictions_csv(pred, out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == ["id", "Cover_Type"] and back.count() == pred.count()
