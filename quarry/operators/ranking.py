@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import work_dir
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add the 1-based position of each row in a total order.
@@ -17,6 +19,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     offsets. The sorted table is checkpointed so both passes see the same
     partitions. ``order`` must be a total order for the result to be unique.
     """
+    work_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
