@@ -253,12 +253,16 @@ def _extract_partition(batches: Iterator[pd.DataFrame], selectors, carry) -> Ite
                     cols[n].append(v)
                 for n, vals in zip(carry, extra):
                     cols[n].append(vals[i])
+        if not cols["page_id"]:
+            continue  # an empty frame would carry no column types
         out = pd.DataFrame(cols, columns=names)
         yield out.astype({"ordinal": "int32"})
 
 
 def _count_partition(batches: Iterator[pd.DataFrame], selector) -> Iterator[pd.DataFrame]:
     for pdf in batches:
+        if pdf.empty:
+            continue
         counts = []
         for html in pdf["html"].tolist():
             if not html:
@@ -270,6 +274,8 @@ def _count_partition(batches: Iterator[pd.DataFrame], selector) -> Iterator[pd.D
 
 def _first_partition(batches: Iterator[pd.DataFrame], selector, carry) -> Iterator[pd.DataFrame]:
     for pdf in batches:
+        if pdf.empty:
+            continue
         texts = []
         for html in pdf["html"].tolist():
             found = parse_page(html, [selector]) if html else []

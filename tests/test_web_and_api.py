@@ -141,3 +141,13 @@ def test_page_store_merges_in_any_order(spark, sf001):
     for i in (2, 0, 1, 2):
         crawl.merge_crawl_batch(store, parts[i])
     assert rows_of(store.read().select("url", "page_id", "fetched_at", "html").toPandas()) == expected
+
+
+def test_batches_without_matches_are_skipped(spark):
+    from quarry.sources.html import Selector, extract_elements
+
+    # Made-up pages: most have no match, so most partitions yield nothing.
+    pages = [(i, "<p>nothing here</p>") for i in range(40)] + [(99, '<span class="oldPrice">5 €</span>')]
+    df = spark.createDataFrame(pages, "page_id long, html string").repartition(8)
+    rows = extract_elements(df, [Selector("p", "span", "class", "token", "oldPrice")]).collect()
+    assert [(r.page_id, r.text) for r in rows] == [(99, "5 €")]
