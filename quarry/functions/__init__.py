@@ -4,6 +4,7 @@ from quarry.functions.casts import lenient_int, plain_decimal
 from quarry.functions.text import (
     UNICODE_SPACE_RUN,
     abbreviate_key,
+    code_points,
     count_matching_ends,
     first_tokens_contain,
     jvm_space_tokens,
@@ -16,7 +17,7 @@ from quarry.functions.scraped import share_count, strip_blank, url_host, url_par
 from quarry.functions.times import utc_day_from_epoch, utc_minute_label, utc_month_from_epoch
 
 __all__ = [
-    "lenient_int", "plain_decimal", "UNICODE_SPACE_RUN", "abbreviate_key",
+    "lenient_int", "plain_decimal", "UNICODE_SPACE_RUN", "abbreviate_key", "code_points",
     "count_matching_ends", "first_tokens_contain", "jvm_space_tokens",
     "sql_space_tokens", "tail_pattern_count", "top_code_label", "whitespace_tokens",
     "share_count", "strip_blank", "url_host", "url_param", "utc_day_from_epoch",

@@ -50,16 +50,22 @@ def sql_space_tokens(c, lowercase: bool = True) -> Column:
     return F.split(s, " ", -1)
 
 
-def tail_pattern_count(c) -> Column:
+def code_points(c) -> Column:
+    """The characters (Unicode code points) of a string, as an array."""
+    return F.regexp_extract_all(_col(c), F.lit("(?s)."), F.lit(0))
+
+
+def tail_pattern_count(chars) -> Column:
     """Earlier, possibly overlapping occurrences of the last two characters.
 
-    Positions 0..L-3 are tested, so the final pair itself never counts;
-    strings shorter than two characters give 0.
+    ``chars`` is a column of :func:`code_points`; select it first so the
+    split is computed once per row rather than inside the lambda. Pairs at
+    positions 0..L-3 are compared with the final pair, so the final pair
+    itself never counts; fewer than three characters give 0.
     """
-    chars = F.regexp_extract_all(_col(c), F.lit("(?s)."), F.lit(0))
+    chars = _col(chars)
     n = F.size(chars)
     first, second = F.element_at(chars, -2), F.element_at(chars, -1)
-    # Pairs (i, i+1) for i = 0..L-3, compared with the final pair in one pass.
     lefts = F.slice(chars, F.lit(1), F.greatest(n - 2, F.lit(0)))
     rights = F.slice(chars, F.lit(2), F.greatest(n - 2, F.lit(0)))
     hits = F.zip_with(lefts, rights, lambda a, b: (a == first) & (b == second))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import (
     UNICODE_SPACE_RUN,
+    code_points,
     count_matching_ends as matching_ends_expr,
     first_tokens_contain,
     jvm_space_tokens,
@@ -104,7 +105,8 @@ def char_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def tail_pattern_count(spark: SparkSession, root: str) -> DataFrame:
     """Per line: earlier occurrences of its final two characters."""
-    return _lines(spark, root).select("line_id", tail_pattern_expr("value").alias("n"))
+    chars = _lines(spark, root).select("line_id", code_points("value").alias("chars"))
+    return chars.select("line_id", tail_pattern_expr("chars").alias("n"))
 
 
 def count_matching_ends(spark: SparkSession, root: str) -> DataFrame:

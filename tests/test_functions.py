@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import (
     abbreviate_key,
+    code_points,
     count_matching_ends,
     first_tokens_contain,
     jvm_space_tokens,
@@ -20,7 +21,8 @@ def _one(spark, values, expr, schema="v string"):
 
 def test_tail_pattern_count(spark):
     vals = ["hixxhi", "xaxxaxaxx", "axxxaaxx", "xxxx", "xxx", "", "x", "ab", "ßßß"]
-    assert _one(spark, vals, tail_pattern_count("v")) == [1, 1, 2, 2, 1, 0, 0, 0, 1]
+    df = spark.createDataFrame([(v,) for v in vals], "v string").select(code_points("v").alias("c"))
+    assert [r[0] for r in df.select(tail_pattern_count("c")).collect()] == [1, 1, 2, 2, 1, 0, 0, 0, 1]
 
 
 def test_matching_ends_and_early_word(spark):
