@@ -175,6 +175,23 @@ def funded_rate_by_launch_month(spark: SparkSession, root: str) -> DataFrame:
     return _success_rate(_labelled_current(spark, root), utc_month_from_epoch("launched_at"), "month")
 
 
+def campaign_goal_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Goal spread and success rate per repaired currency over current labelled projects.
+
+    Quartiles interpolate exactly; the percentile buffer per currency holds
+    distinct goal values, not rows. Goals in a currency far from the others
+    point at unit mix-ups in the export.
+    """
+    current = _labelled_current(spark, root)
+    q = F.percentile(F.col("goal"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    per = current.groupBy("currency2").agg(
+        F.count(F.lit(1)).alias("n"), F.count("goal").alias("n_goal"), q.alias("q"),
+        (F.count(F.when(F.col("final_status") == 1, True)) / F.count(F.lit(1))).alias("funded_rate"),
+    )
+    return per.select("currency2", "n", "n_goal", F.col("q")[0].alias("goal_q25"), F.col("q")[1].alias("goal_q50"),
+                      F.col("q")[2].alias("goal_q75"), "funded_rate")
+
+
 def duplicate_campaign_audit(spark: SparkSession, root: str) -> DataFrame:
     """Projects exported more than once, with how their rows differ."""
     raw = raw_campaigns(spark, root)
@@ -305,6 +322,13 @@ SELECT (pos - 1)::INTEGER AS position, d::INTEGER AS digit, count(*)::BIGINT AS
 GROUP BY position, digit
 """
 
+CAMPAIGN_GOAL_BY_CURRENCY_SQL = f"""
+SELECT currency2, count(*)::BIGINT AS n, count(goal)::BIGINT AS n_goal,
+       quantile_cont(goal, 0.25) AS goal_q25, quantile_cont(goal, 0.5) AS goal_q50, quantile_cont(goal, 0.75) AS goal_q75,
+       (count(*) FILTER (WHERE final_status = 1))::DOUBLE / count(*) AS funded_rate
+FROM ({_CURRENT_SQL}) WHERE final_status IN (0, 1) GROUP BY currency2
+"""
+
 CAMPAIGN_SUCCESS_BY_COUNTRY_SQL = f"""
 SELECT country2, count(*)::BIGINT AS n, count(*) FILTER (WHERE final_status = 1)::BIGINT AS funded,
        (count(*) FILTER (WHERE final_status = 1))::DOUBLE / count(*) AS funded_rate

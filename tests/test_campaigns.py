@@ -20,6 +20,7 @@ CASES = [
     (cp.funded_rate_by_launch_month, cp.FUNDED_RATE_BY_LAUNCH_MONTH_SQL),
     (cp.duplicate_campaign_audit, cp.DUPLICATE_CAMPAIGN_AUDIT_SQL),
     (cp.campaign_quarantine, cp.CAMPAIGN_QUARANTINE_SQL),
+    (cp.campaign_goal_by_currency, cp.CAMPAIGN_GOAL_BY_CURRENCY_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ SQL_CASES = [
     (tt.describe_quartiles, tt.DESCRIBE_QUARTILES_SQL),
     (tt.histogram, tt.HISTOGRAM_SQL),
     (tt.pair_density, tt.PAIR_DENSITY_SQL),
+    (tt.cover_type_by_wilderness, tt.COVER_TYPE_BY_WILDERNESS_SQL),
 ]
 
 
