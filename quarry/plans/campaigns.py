@@ -289,9 +289,9 @@ FROM ({_CURRENT_SQL}) WHERE final_status IN (0, 1)
 """
 
 TABLE_SHAPE_SQL = """
-SELECT (row_number() OVER ())::INTEGER AS position, column_name, 'string' AS data_type,
+SELECT ordinal_position::INTEGER AS position, column_name, 'string' AS data_type,
        (SELECT count(*) FROM campaigns)::BIGINT AS n_rows
-FROM (DESCRIBE campaigns)
+FROM information_schema.columns WHERE table_name = 'campaigns'
 """
 
 DESCRIBE_NUMERIC_SQL = f"""

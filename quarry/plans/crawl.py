@@ -119,13 +119,6 @@ def page_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _share_of_pages(pages: DataFrame, carry=()) -> DataFrame:
-    """(page_id, shares, carry...) for every given page, NULL when no counter."""
-    found = extract_elements(pages.select("page_id", "html", *carry), [SHARE_COUNT], carry=carry)
-    counts = found.select("page_id", share_count("text").alias("shares"))
-    return pages.select("page_id", *carry).join(counts, "page_id", "left")
-
-
 def latest_article_shares(spark: SparkSession, root: str) -> DataFrame:
     """Share count of every article from its latest fetch, with the fetch count."""
     articles = ok_pages(crawl_pages(spark, root)).where(F.col("url").startswith(ARTICLE_PREFIX))
