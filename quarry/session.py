@@ -53,3 +53,25 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def table(spark: SparkSession, root: str, name: str):
     """Read the Parquet table ``name`` stored under ``root``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def load_or_fit(spark: SparkSession, path: str, load, fit):
+    """Load the model saved at ``path``, or fit, save and publish it.
+
+    The model is written to a fresh sibling folder and renamed into place,
+    so readers never see a half-written model; if another job published one
+    first, the rename fails and its model is used instead.
+    """
+    try:
+        return load(path)
+    except Exception:
+        pass
+    model = fit()
+    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+    model.write().save(staging)
+    jvm = spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(path)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(src, dst):
+        return load(path)
+    return model
