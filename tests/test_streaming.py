@@ -1,4 +1,7 @@
-import pytest
+import glob
+import os
+import shutil
+
 from pyspark.sql import functions as F
 
 from quarry.plans import campaigns as cp
@@ -20,12 +23,7 @@ def _split_files(spark, root, name, parts, seed=5):
 
 def _stage(spark, folder_in, dirs, upto):
     """A source folder holding the first ``upto`` batch files."""
-    import glob
-    import shutil
-
     staged = f"{folder_in}-staged"
-    import os
-
     os.makedirs(staged, exist_ok=True)
     for i, d in enumerate(dirs[:upto]):
         for f in glob.glob(f"{d}/*.parquet"):

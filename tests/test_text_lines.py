@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import text_lines as tl
 from tests.helpers import assert_matches_sql
