@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_per_group
+from quarry.operators.relational import concat_pages
 from quarry.plans.crawl import ranking_logins
 from quarry.session import table
 
@@ -32,16 +33,12 @@ def repository_pages(responses: DataFrame) -> DataFrame:
 
     Successful 'repos' responses; the latest fetch of a page fetched twice;
     pages before the login's first empty page (all pages if none is empty).
-    The first empty page per login is a partial aggregate joined back on
-    login, so a login with very many pages is not gathered into one task.
     """
     ok = responses.where((F.col("endpoint") == "repos") & (F.col("status") == 200) & F.col("login").isNotNull())
     latest = ok.groupBy("login", "page").agg(
         F.max_by("body", F.struct("fetched_at", "response_id")).alias("body"))
     parsed = latest.select("login", "page", F.from_json("body", REPOS_SCHEMA).alias("repos"))
-    stops = parsed.groupBy("login").agg(F.min(F.when(F.size("repos") == 0, F.col("page"))).alias("stop"))
-    kept = parsed.join(stops, "login").where(F.col("stop").isNull() | (F.col("page") < F.col("stop")))
-    return kept.select("login", "page", "repos")
+    return concat_pages(parsed, "login", "page", "repos").select("login", "page", "repos")
 
 
 def repositories(responses: DataFrame) -> DataFrame:

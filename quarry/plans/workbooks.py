@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.casts import plain_decimal
+from quarry.operators.relational import align_on_key, drop_last_group, group_sum
 from quarry.session import table
 
 # Sheets of the territory comparison and the rows each one skips.
@@ -64,10 +65,6 @@ def _per_row(cells: DataFrame, wanted: dict[str, str]) -> DataFrame:
     return cells.groupBy("row_no").agg(*aggs)
 
 
-def _sum0(c) -> F.Column:
-    return F.coalesce(F.sum(c), F.lit(0.0))
-
-
 def density_by_code(rows: DataFrame) -> DataFrame:
     book, sheet, skip = DENSITY
     cells = sheet_cells(rows, book, sheet, skip)
@@ -75,8 +72,8 @@ def density_by_code(rows: DataFrame) -> DataFrame:
         F.max(F.when(F.col("column_name") == DENSITY_KEY, F.col("value"))).alias("label"),
         *[F.max(F.when(F.col("position") == i + 1, F.col("value"))).alias(out) for i, out in enumerate(DENSITY_OUTPUT)],
     )
-    return by_pos.groupBy(F.substring("label", 1, CODE_LENGTH).alias("code")).agg(
-        *[_sum0(plain_decimal(F.col(c))).alias(c) for c in DENSITY_OUTPUT])
+    coded = by_pos.withColumn("code", F.substring("label", 1, CODE_LENGTH))
+    return group_sum(coded, ["code"], {c: plain_decimal(F.col(c)) for c in DENSITY_OUTPUT})
 
 
 def population_by_code(rows: DataFrame) -> DataFrame:
@@ -84,7 +81,7 @@ def population_by_code(rows: DataFrame) -> DataFrame:
     wanted = {POPULATION_KEY: "code", **{b: f"b{i}" for i, b in enumerate(CHILD_BANDS)},
               BAND_65_79: "b65", BAND_80_PLUS: "b80"}
     per_row = _per_row(sheet_cells(rows, book, sheet, skip), wanted)
-    sums = per_row.groupBy("code").agg(*[_sum0(plain_decimal(F.col(c))).alias(c) for c in wanted.values() if c != "code"])
+    sums = group_sum(per_row, ["code"], {c: plain_decimal(F.col(c)) for c in wanted.values() if c != "code"})
     return sums.select(
         "code",
         (F.col("b0") + F.col("b1") + F.col("b2")).cast("bigint").alias("children"),
@@ -96,11 +93,10 @@ def population_by_code(rows: DataFrame) -> DataFrame:
 def fees_by_code(rows: DataFrame) -> DataFrame:
     book, sheet, skip = FEES
     per_row = _per_row(sheet_cells(rows, book, sheet, skip), {FEES_KEY: "label", FEES_VALUE: "fees"})
-    sums = per_row.groupBy(F.substring("label", 1, CODE_LENGTH).alias("code")).agg(
-        _sum0(plain_decimal(F.col("fees"))).alias("excess_fees"))
+    coded = per_row.withColumn("code", F.substring("label", 1, CODE_LENGTH))
+    sums = group_sum(coded, ["code"], {"excess_fees": plain_decimal(F.col("fees"))})
     # The code sorting last is the sheet's total row.
-    last = sums.agg(F.max("code").alias("last_code"))
-    return sums.join(F.broadcast(last), F.col("code") == F.col("last_code"), "left_anti")
+    return drop_last_group(sums, "code")
 
 
 # ---------------------------------------------------------------- jobs
@@ -115,7 +111,7 @@ def workbook_sheet_table(spark: SparkSession, root: str, book: str = POPULATION[
 def territory_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Per territory code: doctor densities, excess specialist fees, child and senior populations."""
     rows = table(spark, root, "workbook_rows")
-    joined = density_by_code(rows).join(fees_by_code(rows), "code", "full").join(population_by_code(rows), "code", "full")
+    joined = align_on_key([density_by_code(rows), fees_by_code(rows), population_by_code(rows)], "code")
     return joined.select("code", *DENSITY_OUTPUT, "excess_fees", "children", "age_65_plus", "age_80_plus")
 
 
