@@ -108,13 +108,17 @@ def workbook_sheet_table(spark: SparkSession, root: str, book: str = POPULATION[
     return sheet_cells(table(spark, root, "workbook_rows"), book, sheet, skip).select("row_no", "column_name", "value")
 
 
-def territory_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Per territory code: doctor densities, excess specialist fees, child and senior populations."""
-    rows = table(spark, root, "workbook_rows")
+def territory_table(rows: DataFrame) -> DataFrame:
+    """The per-territory comparison from sheet rows (a stored table or scanned workbooks)."""
     joined = align_on_key([density_by_code(rows), fees_by_code(rows), population_by_code(rows)], "code")
     return joined.select("code", *DENSITY_OUTPUT, "excess_fees", "children", "age_65_plus", "age_80_plus")
 
 
+def territory_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per territory code: doctor densities, excess specialist fees, child and senior populations."""
+    return territory_table(table(spark, root, "workbook_rows"))
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 
