@@ -48,7 +48,8 @@ def sheet_cells(rows: DataFrame, book: str, sheet: str, skip: Iterable[int] = ()
     if skip:
         kept = kept.where(~F.col("row_no").isin(skip))
     kept = kept.select("book", "sheet", "row_no", "cells").distinct()
-    # The header: one row per sheet, joined on the sheet to its data rows.
+    # The header: one row, since the filter keeps a single sheet; joined on
+    # the sheet to its data rows.
     header = kept.groupBy("book", "sheet").agg(
         F.min_by("cells", "row_no").alias("header"), F.min("row_no").alias("header_row"))
     data = kept.join(F.broadcast(header), ["book", "sheet"]).where(F.col("row_no") > F.col("header_row"))
