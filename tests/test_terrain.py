@@ -37,7 +37,9 @@ def test_histogram_constant_and_last_bin(spark):
     assert rows[("v", 0)].n == 1 and rows[("v", 1)].n == 2
 
 
-def test_approx_quartiles_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_quartiles_rank_error(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = {r.column_name: r for r in tt.approx_quartiles(spark, sf001).collect()}
     con = duckdb_over(sf001)
     for col in tt.MEASURES:
