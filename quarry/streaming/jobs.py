@@ -114,11 +114,13 @@ def run_trace_metrics(spark: SparkSession, rows: DataFrame, table_path: str, che
                       available_now: bool = True):
     """Keep, per sample, a running row count and the set of call sites and names.
 
-    State is one counter per (sample, kind, value): kind 'rows' counts rows
-    with a process, kinds 'rpi' and 'api' hold each distinct value. A hot
-    sample's values spread over state partitions by value.
+    State is one counter per (sample, kind, value): kind 'seen' counts every
+    row (so a sample whose call columns are all NULL is still known), 'rows'
+    counts rows with a process, 'rpi' and 'api' hold each distinct value. A
+    hot sample's values spread over state partitions by value.
     """
     facts = rows.select("sample_id", F.inline(F.array(
+        F.struct(F.lit("seen").alias("kind"), F.lit("").alias("value")),
         F.struct(F.lit("rows").alias("kind"), F.when(F.col("process").isNotNull(), F.lit("")).alias("value")),
         F.struct(F.lit("rpi").alias("kind"), F.col("rpi").alias("value")),
         F.struct(F.lit("api").alias("kind"), F.col("api").alias("value")),
@@ -143,15 +145,8 @@ def trace_metrics_from_state(state: DataFrame) -> DataFrame:
 
 def streaming_trace_metrics(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_path(spark, "trace-stream")
-    rows = table_stream(spark, root, "trace_rows")
-    run_trace_metrics(spark, rows, f"{base}/table", f"{base}/checkpoint")
-    state = trace_state_table(spark, f"{base}/table").read()
-    samples = spark.read.parquet(f"{root}/trace_rows.parquet").select("sample_id").distinct() \
-        if _exists(spark, f"{root}/trace_rows.parquet") else rows.sparkSession.createDataFrame([], "sample_id long")
-    metrics = trace_metrics_from_state(state)
-    return samples.join(metrics, "sample_id", "left").select(
-        "sample_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                       for c in ("Behavior_lenght", "Behavior_dist_RPI", "Behavior_dist_API")])
+    run_trace_metrics(spark, table_stream(spark, root, "trace_rows"), f"{base}/table", f"{base}/checkpoint")
+    return trace_metrics_from_state(trace_state_table(spark, f"{base}/table").read())
 
 
 # ------------------------------------------------ article share extraction

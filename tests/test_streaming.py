@@ -2,6 +2,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import campaigns as cp
@@ -66,7 +67,9 @@ def test_word_count_restart_neither_loses_nor_repeats(spark, sf001):
     assert got == rows_of(tl.word_frequencies(spark, sf001).select("word", "n").toPandas())
 
 
-def test_trace_metrics_stream_equals_batch(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trace_metrics_stream_equals_batch(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = rows_of(sj.streaming_trace_metrics(spark, sf001).toPandas())
     want = tr.trace_metrics(spark.read.parquet(f"{sf001}/trace_rows.parquet"))
     assert got == rows_of(want.toPandas())
