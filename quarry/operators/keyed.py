@@ -9,6 +9,7 @@ can arrive in any order, split any way, or twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,10 +51,11 @@ def _committed_versions(spark: SparkSession, path: str) -> list[int]:
 class KeyedTable:
     """A table keyed by ``key`` that keeps the latest row per key.
 
-    Every merge writes a complete new version folder ``v=N`` under ``path``;
-    readers take the highest committed version (one with ``_SUCCESS``). A
-    failed write leaves the previous version readable, and writing the same
-    version again (a replayed stream batch) produces the same content.
+    Every merge writes a complete new version into a fresh staging folder
+    and renames it to ``v=N`` under ``path``; readers take the highest
+    committed version. A failed write leaves the previous version readable.
+    A version that already exists (a replayed stream batch) is not written
+    again: merging is idempotent, so its content would be the same.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: Sequence[Column]):
@@ -75,8 +77,16 @@ class KeyedTable:
         versions = self.versions()
         if version is None:
             version = (versions[-1] + 1) if versions else 1
+        if version in versions:
+            return version
         base = [v for v in versions if v < version]
         current = self.read(base[-1]) if base else None
         combined = batch if current is None else current.unionByName(batch)
-        latest_per_key(combined, self.key, self.order).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
+        latest_per_key(combined, self.key, self.order).write.parquet(staging)
+        fs, src = _fs(self.spark, staging)
+        _, dst = _fs(self.spark, f"{self.path}/v={version}")
+        if not fs.rename(src, dst):
+            # Another writer committed this version first; drop our own copy.
+            fs.delete(src, True)
         return version
