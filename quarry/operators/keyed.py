@@ -86,7 +86,8 @@ class KeyedTable:
         latest_per_key(combined, self.key, self.order).write.parquet(staging)
         fs, src = _fs(self.spark, staging)
         _, dst = _fs(self.spark, f"{self.path}/v={version}")
-        if not fs.rename(src, dst):
+        # Renaming onto an existing folder would nest ours inside it, so check first.
+        if fs.exists(dst) or not fs.rename(src, dst):
             # Another writer committed this version first; drop our own copy.
             fs.delete(src, True)
         return version

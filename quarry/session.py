@@ -72,7 +72,8 @@ def load_or_fit(spark: SparkSession, path: str, load, fit):
     jvm = spark.sparkContext._jvm
     src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(path)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(src, dst):
+    # Renaming onto an existing folder would nest ours inside it, so check first.
+    if fs.exists(dst) or not fs.rename(src, dst):
         # Another job published first: remove our own staging copy, use theirs.
         fs.delete(src, True)
         return load(path)
