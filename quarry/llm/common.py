@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,3 +53,18 @@ def running_start(df: DataFrame, group: Sequence[str], slice_of: Column, order:
     same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
     matched = rows.join(starts, [*same, F.col("_slice") == F.col("_s")])
     return matched.withColumn(name, (F.col("_before") + F.col("_inside")).cast("long")).select(*df.columns, name)
+
+
+def with_text(rows: DataFrame, row: str, text: Column) -> DataFrame:
+    """The columns packed in struct ``row`` with ``text`` replaced, and ``n_chars`` kept true to it if there is one."""
+    names = rows.schema[row].dataType.names
+    new = rows.withColumn("_text", text)
+    return new.select(*[
+        F.col("_text").alias(n) if n == "text"
+        else F.length("_text").cast(rows.schema[row].dataType[n].dataType).alias(n) if n == "n_chars"
+        else F.col(row).getField(n).alias(n) for n in names])
+
+
+def worker_cache() -> dict:
+    """A dictionary that lives as long as the Python process, so tasks can share what is costly to build."""
+    return vars(sys.modules.setdefault("quarry_worker_cache", ModuleType("quarry_worker_cache")))
