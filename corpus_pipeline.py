@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.common import keep
+from quarry.llm.line_dedup import drop_repeated_lines
+from quarry.llm.mixing import mixed_documents
+from quarry.llm.packing import pack, read_tokenizer
 from quarry.llm.quality_rules import keep_good
 from quarry.llm.simhash import keep_one_per_group
 from quarry.session import table
@@ -20,14 +23,32 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return keep_good(docs)
 
 
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without passages of 50 words or more that an earlier one holds."""
+    return drop_repeated_lines(docs, min_words=50)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
     return keep_one_per_group(docs, shingle_words=4, max_bits=4)
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the target mix of their sources takes them."""
+    return mixed_documents(docs, weights=(5, 2, 1), share=1.5, most=2.0)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of every document piece in training sequences of 4096 tokens."""
+    return pack(docs, read_tokenizer(), capacity=4096, with_ids=False)
+
+
 STAGES = [
     ("quality_rules", apply_quality_rules),
+    ("line_dedup", drop_repeated_passages),
     ("simhash_near_dedup", drop_near_duplicates),
+    ("source_mixing", mix_sources),
+    ("best_fit_packing", pack_sequences),
 ]
 
 
