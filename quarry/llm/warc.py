@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from quarry.llm.common import keep
 from quarry.session import fresh_path, table
 
-FIRST_LINE = "WARC/1.1\r\n"
+VERSION = "WARC/1.1"
+FIRST_LINE = f"{VERSION}\r\n"
 RECORD_END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 CHUNK_SCHEMA = ("page_id long, record_type string, refers_to long, chunk int, last boolean, payload_bytes long, "
@@ -35,9 +36,9 @@ CHUNK_SCHEMA = ("page_id long, record_type string, refers_to long, chunk int, la
 
 
 def payload_chunks(payload: str, chunk_chars: int) -> list[str]:
-    """Cut a payload every ``chunk_chars`` characters and inside anything that looks like a record's first line."""
+    """Cut a payload every ``chunk_chars`` characters and inside every text that could begin a record's first line."""
     cuts = {*range(chunk_chars, len(payload), chunk_chars)}
-    cuts |= {m.start() + 1 for m in re.finditer(re.escape(FIRST_LINE), payload)}
+    cuts |= {m.start() + 1 for m in re.finditer(re.escape(VERSION), payload)}
     bounds = [0, *sorted(cuts), len(payload)]
     return [payload[a:b] for a, b in zip(bounds, bounds[1:])]
 
@@ -62,7 +63,6 @@ def page_records(page_id: int | None, url: str | None, html: str | None, refers_
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"})
         return
     chunks = payload_chunks(payload, chunk_chars)
-    # A block must not begin with a record's first line either; HTTP_HEAD sees to that for the first one.
     for number, chunk in enumerate(chunks, 1):
         segment = {"WARC-Segment-Number": number} if len(chunks) > 1 else {}
         if number == 1:
@@ -83,7 +83,6 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 1000, chun
     named = pages.select("page_id", "url", "html", F.sha2(html, 256).alias("content"))
     shared = keep(pages.where(F.octet_length(html) >= least_shared).groupBy(F.sha2(html, 256).alias("_content")).agg(
         F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-payloads")
-    # Only the content key of pages that may revisit another one needs to meet the shared payloads.
     decided = named.join(shared, F.col("content") == F.col("_content"), "left").select(
         "page_id", "url", "html", F.when(F.col("page_id") != F.col("original"), F.col("original")).alias("refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
