@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, digits, and an optional fraction of at least one digit.
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import file_system
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``key`` (a column or a list of columns): the row greatest
@@ -30,14 +32,8 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     return best.select(*keys, *[F.col("_best").getField(c).alias(c) for c in rest])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def _committed_versions(spark: SparkSession, path: str) -> list[int]:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     out = []
@@ -52,14 +48,19 @@ class KeyedTable:
     """A table keyed by ``key`` that keeps the latest row per key.
 
     Every merge writes a complete new version into a fresh staging folder
-    and renames it to ``v=N`` under ``path``; readers take the highest
-    committed version. A failed write leaves the previous version readable.
-    A version that already exists (a replayed stream batch) is not written
-    again: merging is idempotent, so its content would be the same.
+    and renames it to the next free ``v=N`` under ``path``; readers take the
+    highest committed version. A failed write leaves the previous version
+    readable. A writer that finds its number taken merges again on top of the
+    newer version, so no writer's rows are lost, and a replayed batch changes
+    nothing, as merging is idempotent. Of the versions that this object wrote,
+    the latest ``KEPT`` stay.
     """
 
+    KEPT = 3
+
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: Sequence[Column]):
         self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, list(order)
+        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         return _committed_versions(self.spark, self.path)
@@ -72,22 +73,33 @@ class KeyedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
-    def merge(self, batch: DataFrame, version: int | None = None) -> int:
-        """Merge ``batch`` over the latest version older than ``version``."""
-        versions = self.versions()
-        if version is None:
-            version = (versions[-1] + 1) if versions else 1
-        if version in versions:
-            return version
-        base = [v for v in versions if v < version]
-        current = self.read(base[-1]) if base else None
-        combined = batch if current is None else current.unionByName(batch)
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
-        latest_per_key(combined, self.key, self.order).write.parquet(staging)
-        fs, src = _fs(self.spark, staging)
-        _, dst = _fs(self.spark, f"{self.path}/v={version}")
-        # Renaming onto an existing folder would nest ours inside it, so check first.
-        if fs.exists(dst) or not fs.rename(src, dst):
-            # Another writer committed this version first; drop our own copy.
-            fs.delete(src, True)
+    def merge(self, batch: DataFrame) -> int:
+        """Merge ``batch`` over the latest version; returns the new version's number."""
+        while True:
+            versions = self.versions()
+            version = versions[-1] + 1 if versions else 1
+            current = self.read(versions[-1]) if versions else None
+            combined = batch if current is None else current.unionByName(batch)
+            if self._publish(latest_per_key(combined, self.key, self.order), version):
+                break
+        self._written.append(version)
+        while len(self._written) > self.KEPT:
+            fs, old = file_system(self.spark, f"{self.path}/v={self._written.pop(0)}")
+            fs.delete(old, True)
         return version
+
+    def _publish(self, rows: DataFrame, version: int) -> bool:
+        """Write ``rows`` as ``version``; False if another writer has published that number."""
+        name = f"_staging-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{name}")
+        fs, staged = file_system(self.spark, f"{self.path}/{name}")
+        _, target = file_system(self.spark, f"{self.path}/v={version}")
+        if fs.exists(target) or not fs.rename(staged, target):
+            fs.delete(staged, True)
+            return False
+        # A rename onto a folder that has just appeared puts ours inside it.
+        _, nested = file_system(self.spark, f"{self.path}/v={version}/{name}")
+        if fs.exists(nested):
+            fs.delete(nested, True)
+            return False
+        return True

@@ -76,11 +76,13 @@ def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[floa
 
 
 def bin_index(value: Column, lo: float, hi: float, bins: int) -> Column:
-    """Equal-width bin of ``value`` in [lo, hi]; the last bin is closed."""
+    """Equal-width bin of ``value`` in [lo, hi]; the last bin is closed.
+
+    Multiplying before the one division keeps whole numbers in their exact bin.
+    """
     if lo is None or hi is None or hi == lo:
         return F.lit(0)
-    width = (hi - lo) / bins
-    return F.least(F.floor((value.cast("double") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    return F.least(F.floor((value.cast("double") - F.lit(lo)) * bins / F.lit(hi - lo)), F.lit(bins - 1)).cast("int")
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
@@ -106,8 +108,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFram
         if hi == lo:
             edges.append((c, 0, lo, hi))
             continue
-        width = (hi - lo) / bins
-        edges += [(c, b, lo + b * width, lo + (b + 1) * width) for b in range(bins)]
+        edges += [(c, b, lo + b * (hi - lo) / bins, lo + (b + 1) * (hi - lo) / bins) for b in range(bins)]
     frame = spark.createDataFrame(edges, "column_name string, bin int, lo double, hi double")
     return (
         frame.join(F.broadcast(counts), ["column_name", "bin"], "left")

@@ -3,12 +3,15 @@ library catalogue records, and validation of unusable responses.
 
 Input: an ``api_responses`` table (response_id, endpoint, login, page, url,
 status, fetched_at, body). Bodies are parsed with declared schemas
-(``from_json``) or as VARIANT for validation; no Python runs here.
+(``from_json``) after a strict, batched check that they are JSON at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_per_group
@@ -28,13 +31,37 @@ def api_responses(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "api_responses")
 
 
+def json_shape(body: Column) -> Column:
+    """'array', 'records' (an object with a list of records) or 'other'; NULL if the text is not JSON.
+
+    Spark's own JSON functions accept text after the value and reject repeated keys.
+    """
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def shape_of(text: str | None) -> str | None:
+        try:
+            value = json.loads(text, parse_constant=refuse)
+        except (TypeError, ValueError, RecursionError):
+            return None
+        if isinstance(value, list):
+            return "array"
+        return "records" if isinstance(value, dict) and isinstance(value.get("records"), list) else "other"
+
+    def shapes(bodies: pd.Series) -> pd.Series:
+        return pd.Series([shape_of(b) for b in bodies], dtype=object)
+
+    return F.pandas_udf(shapes, "string")(body)
+
+
 def repository_pages(responses: DataFrame) -> DataFrame:
     """Usable repository pages: (login, page, repos array).
 
-    Successful 'repos' responses; the latest fetch of a page fetched twice;
+    Successful 'repos' responses that hold a JSON array; the latest fetch of a page fetched twice;
     pages before the login's first empty page (all pages if none is empty).
     """
-    ok = responses.where((F.col("endpoint") == "repos") & (F.col("status") == 200) & F.col("login").isNotNull())
+    ok = responses.where((F.col("endpoint") == "repos") & (F.col("status") == 200) & F.col("login").isNotNull()
+                         & (json_shape(F.when((F.col("endpoint") == "repos") & (F.col("status") == 200), F.col("body"))) == "array"))
     latest = ok.groupBy("login", "page").agg(
         F.max_by("body", F.struct("fetched_at", "response_id")).alias("body"))
     parsed = latest.select("login", "page", F.from_json("body", REPOS_SCHEMA).alias("repos"))
@@ -75,14 +102,13 @@ def catalogue_records(responses: DataFrame) -> DataFrame:
 
 def response_problems(responses: DataFrame) -> DataFrame:
     """Each unusable response with its first failing reason."""
-    v = F.try_parse_json("body")
-    is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
-    has_records = F.try_variant_get(v, "$.records", "array<variant>").isNotNull()
-    shape_ok = F.when(F.col("endpoint") == "repos", is_array).when(F.col("endpoint") == "catalog", has_records) \
-        .otherwise(F.lit(True))
+    shape = json_shape(F.when(F.col("status") == 200, F.col("body")))
+    responses = responses.withColumn("_shape", shape)
+    shape_ok = F.when(F.col("endpoint") == "repos", F.col("_shape") == "array") \
+        .when(F.col("endpoint") == "catalog", F.col("_shape") == "records").otherwise(F.lit(True))
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
-        .when(v.isNull(), F.lit("unparsable"))
+        .when(F.col("_shape").isNull(), F.lit("unparsable"))
         .when(~shape_ok, F.lit("shape"))
     )
     return responses.select("response_id", "endpoint", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -195,7 +195,7 @@ def latest_quote_per_ticker(spark: SparkSession, root: str) -> DataFrame:
     ).select("ticker", "n_snapshots", "latest.fetched_at", "latest.page_id", "latest.html")
     found = extract_elements(per_ticker, [PRICE], carry=["ticker"])
     price = strip_blank("text")
-    prices = found.select("ticker", F.when(price.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), price.try_cast("double")).alias("price"))
+    prices = found.select("ticker", F.when(price.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), price.try_cast("double")).alias("price"))
     return per_ticker.join(prices, "ticker", "left").select("ticker", "n_snapshots", "fetched_at", "price")
 
 
@@ -212,10 +212,10 @@ def page_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "url", [F.col("fetched_at"), F.col("page_id")])
 
 
-def merge_crawl_batch(store: KeyedTable, batch: DataFrame, version: int | None = None) -> int:
+def merge_crawl_batch(store: KeyedTable, batch: DataFrame) -> int:
     """Merge a crawl batch into the store: only status 200 rows count."""
     ok = batch.where(F.col("status") == 200).select("url", "page_id", "fetched_at", "html")
-    return store.merge(ok, version)
+    return store.merge(ok)
 
 
 def page_store_upsert(spark: SparkSession, root: str) -> DataFrame:

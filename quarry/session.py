@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -32,12 +34,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, model files and keyed tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local test session) is a fresh local folder created and set.
+    Uses the cluster's ``spark.checkpoint.dir``. A session on one machine may
+    go without: it gets a fresh local folder. On a cluster that would scatter
+    files over the executors' own disks, so there the setting is required.
     """
     sc = spark.sparkContext
     base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="quarry-work-")
         sc.setCheckpointDir(base)
     elif not sc.getCheckpointDir():
@@ -46,8 +51,33 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path under the work folder, one per call."""
-    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unused path for results that the session needs no longer than it lives.
+
+    All of them lie in one folder per application, which is removed when the
+    application's JVM ends.
+    """
+    folder = f"{work_dir(spark)}/scratch-{spark.sparkContext.applicationId}"
+    fs, path = file_system(spark, folder)
+    if not fs.exists(path):
+        fs.mkdirs(path)
+        fs.deleteOnExit(path)
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as its type."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """A digest of the table's files, their sizes and times: it changes when the data does."""
+    fs, path = file_system(spark, os.path.join(root, f"{name}.parquet"))
+    files, found = fs.listFiles(path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def table(spark: SparkSession, root: str, name: str):

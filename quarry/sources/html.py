@@ -130,6 +130,13 @@ class _Extractor(HTMLParser):
         self.waiting: list[_Match] = []
 
     # -- stack handling
+    def _close_one(self, index: int) -> None:
+        """Close an anchor but not the elements opened inside it."""
+        above = self.stack[index + 1:]
+        del self.stack[index + 1:]
+        self._close_from(index)
+        self.stack += above
+
     def _close_from(self, index: int) -> None:
         while len(self.stack) > index:
             entry = self.stack.pop()
@@ -158,7 +165,9 @@ class _Extractor(HTMLParser):
         if tag in IMPLIED_CLOSE:
             tags, stops = IMPLIED_CLOSE[tag]
             i = self._find_open(tags, stops)
-            if i >= 0:
+            if i >= 0 and tag == "a":
+                self._close_one(i)
+            elif i >= 0:
                 self._close_from(i)
         if tag in CLOSES_P:
             i = self._find_open({"p"}, SCOPE_TAGS)
@@ -199,14 +208,16 @@ class _Extractor(HTMLParser):
             self._close_from(len(self.stack) - 1)
 
     def handle_startendtag(self, tag, attrs):
+        # As in browsers, the slash of <span/> means nothing.
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS:
-            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
-                self._close_from(i)
+                if tag == "a":
+                    self._close_one(i)
+                else:
+                    self._close_from(i)
                 return
 
     def handle_data(self, data):

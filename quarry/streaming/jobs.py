@@ -6,9 +6,8 @@ with an idempotent sink, so a restart from the checkpoint neither loses nor
 double-counts rows. ``run_*`` functions start a query and wait for it; with
 ``available_now`` they process what exists and stop, as a scheduled job would.
 
-Keyed sinks merge each micro-batch into a :class:`KeyedTable` version named
-after the batch id, so a batch replayed after a failure rewrites the same
-version with the same content.
+Keyed sinks merge each micro-batch into a :class:`KeyedTable`; merging is
+idempotent, so a batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -21,26 +20,25 @@ from quarry.functions.text import whitespace_tokens
 from quarry.operators.keyed import KeyedTable
 from quarry.plans import campaigns as cp
 from quarry.plans.crawl import ARTICLE_PREFIX, SHARE_COUNT
-from quarry.session import fresh_path
+from quarry.session import file_system, fresh_path
 from quarry.sources.html import first_match_text
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``name``(.parquet or part files) in ``folder``."""
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema if _exists(spark, f"{folder}/{name}.parquet") \
-        else spark.read.parquet(folder).schema
-    reader = spark.readStream.schema(schema)
+    """Stream table ``name`` in ``folder``: one Parquet file, or a folder of part files that may grow.
+
+    Without a table of that name, ``folder`` itself holds the part files.
+    """
+    path = f"{folder}/{name}.parquet"
+    fs, jpath = file_system(spark, path)
+    if not fs.exists(jpath):
+        path, jpath = folder, file_system(spark, folder)[1]
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _exists(spark, f"{folder}/{name}.parquet"):
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-    return reader.parquet(folder)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, query_name: str | None = None):
@@ -64,7 +62,7 @@ def run_campaign_upsert(spark: SparkSession, source: DataFrame, table_path: str,
     target = cp.campaign_table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target.merge(cp.clean(batch), version=batch_id + 1)
+        target.merge(cp.clean(batch))
 
     return _run(source.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -92,7 +90,7 @@ def run_word_count(spark: SparkSession, lines: DataFrame, table_path: str, check
     target = word_count_table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch, version=batch_id + 1)
+        target.merge(batch)
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
@@ -129,7 +127,7 @@ def run_trace_metrics(spark: SparkSession, rows: DataFrame, table_path: str, che
     target = trace_state_table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch, version=batch_id + 1)
+        target.merge(batch)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 

@@ -47,7 +47,7 @@ def test_campaign_upsert_batches_and_restart(spark, sf001):
     staged = _stage(spark, folder, dirs, 4)
     sj.run_campaign_upsert(spark, sj.table_stream(spark, staged, "campaigns", max_files=1), f"{base}/t", f"{base}/c")
     table = cp.campaign_table(spark, f"{base}/t")
-    assert len(table.versions()) == 4
+    assert table.versions()[-1] == 4
     got = rows_of(table.read().select(*cp.CLEAN_COLUMNS).toPandas())
     assert got == rows_of(cp.latest_campaign_state(spark, sf001).toPandas())
 
