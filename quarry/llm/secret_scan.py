@@ -100,7 +100,8 @@ def scan(versions: DataFrame, ledger: str, rules: list[Rule] = RULES) -> DataFra
     same = F.col("doc_id").eqNullSafe(F.col("_one")) & (blob_of(F.col("text")) == F.col("_blob"))
     any_match = F.lit(False)
     for rule in rules:
-        any_match = any_match | (F.array_contains("rules", rule.name) & F.col("text").rlike(rule.pattern))
+        # A CASE stays above the join; as a plain AND the pattern would be tried on texts already scanned.
+        any_match = any_match | F.when(F.array_contains("rules", rule.name), F.col("text").rlike(rule.pattern)).otherwise(False)
     matching = keep(versions.select("doc_id", "text").join(unseen.hint("shuffle_hash"), same).where(any_match)
                     .select(F.col("_blob").alias("blob"), "text", "rules").dropDuplicates(["blob"]), "matching-blobs")
     new = None
