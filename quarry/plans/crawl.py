@@ -8,7 +8,7 @@ URL matters, the latest fetch is chosen first so each page is parsed once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scraped import share_count, strip_blank, url_host, url_param
@@ -16,7 +16,7 @@ from quarry.functions.text import UNICODE_SPACE_CLASS
 from quarry.functions.times import utc_minute_label
 from quarry.operators.keyed import KeyedTable, latest_per_key
 from quarry.session import fresh_path, table
-from quarry.sources.html import Selector, count_elements, extract_elements
+from quarry.sources.html import first_match_text, Selector, count_elements, extract_elements
 
 # Site prefixes and page kinds of the stored crawl.
 CARD_SITE = "https://sortir.example.test"
@@ -132,6 +132,17 @@ def latest_article_shares(spark: SparkSession, root: str) -> DataFrame:
     return latest.join(shares, "url", "left").select("url", "fetched_at", "shares", "n_fetches")
 
 
+def article_share_history(spark: SparkSession, root: str) -> DataFrame:
+    """Share count of every article at each fetch, numbered by fetch time, and the change since the one before."""
+    articles = ok_pages(crawl_pages(spark, root)).where(F.col("url").startswith(ARTICLE_PREFIX))
+    counted = first_match_text(articles, SHARE_COUNT, carry=["url", "fetched_at"]).withColumn("shares", share_count("text"))
+    fetches = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    exact = F.col("shares").cast("decimal(24,6)")
+    return counted.select(
+        "page_id", "url", F.row_number().over(fetches).cast("bigint").alias("fetch_no"), "fetched_at", "shares",
+        (exact - F.lag(exact).over(fetches)).cast("double").alias("change"))
+
+
 def topic_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Total shares of the articles each search topic links to.
 
