@@ -1,129 +1,212 @@
-"""Removal of passages that repeat across a corpus, line by line.
-
-A passage is a run of consecutive lines with at least ``min_words`` words; all
-but its first occurrence (by doc_id, then line number) are deleted.
-
-Winnowing finds them without comparing documents. Around every line lies a
-window: the shortest run of lines from it, forwards or backwards, that has
-``min_words`` words. The least line hash of a window is its fingerprint. Equal
-passages hold equal windows and so share a fingerprint, while neighbouring
-windows mostly have the same one. Only windows whose fingerprint occurs at two
-or more places are compared in full. Windows reach from every line both ways,
-so the repeated ones together cover each repeated passage from end to end.
+"""Removal of passages that repeat across a corpus.
+
+A passage is a run of at least ``min_words`` words; all but its first
+occurrence (by doc_id, then place in the text) are deleted. Repeated passages
+often begin and end inside a line, and line breaks may differ, so what is
+hashed are short lines of eight words, one from every word on.
+
+Winnowing finds the passages without comparing documents:
+
+* The least line hash in a window of ``min_words`` words is its fingerprint.
+  Equal windows have equal fingerprints, and neighbouring windows mostly share
+  one, so a text has few of them.
+* Fingerprints are joined: only windows whose fingerprint occurs at a second
+  place are hashed in full, around that place and both ways from it.
+* A window that occurs earlier is deleted. Overlapping windows add up, so a
+  repeated run goes from end to end.
+
+Of equal texts only the first takes part; the others repeat it as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import keep, with_text
+from quarry.llm.common import WORD, keep, with_text
 from quarry.session import table
 
-WINDOW_SCHEMA = "doc_id long, first int, last int, window binary, fingerprint long, at int"
+LINE_WORDS = 8
+FACTOR = 0x9E3779B97F4A7C15  # odd, so that no word of a run is lost in the product
+# Rows that a task hands over at a time.
+BATCH_ROWS = 1 << 19
+
+
+def _sliding(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """Combine every ``size`` neighbours; ``join`` gets two adjacent parts and the width of the second."""
+    block, width, out, done = values, 1, None, 0
+    while True:
+        if size & width:
+            out = block if out is None else join(out[:len(block) - done], block[done:], width)
+            done += width
+        if done == size:
+            return out
+        block = join(block[:-width], block[width:], width)
+        width *= 2
+
 
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    return _sliding(words, size, lambda a, b, width: a * np.uint64(pow(FACTOR, width, 1 << 64)) + b)
 
-def line_windows(text: str | None, min_words: int) -> list[tuple[int, int, bytes, int, int]]:
-    """(first, last, hash of the lines, least line hash, its line) of every window of a text.
 
-    Lines are numbered from 0; lines without words are passed over.
+def window_hashes(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint and hash of the window of ``min_words`` words from every word on."""
+    words = (text or "").encode().split()
+    if len(words) < min_words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    line = min(LINE_WORDS, min_words)
+    least = _sliding(_run_hashes(hashes, line), min_words - line + 1, lambda a, b, width: np.minimum(a, b))
+    return least.view(np.int64), _run_hashes(hashes, min_words).view(np.int64)
+
+
+def fingerprints(text: str | None, min_words: int) -> np.ndarray:
+    """The fingerprints of a text in order, one for all neighbouring windows that share it.
+
+    A fingerprint that spans more than a window is listed twice, as the text
+    may then repeat itself.
     """
-    numbers, hashes, ends = [], [], [0]
-    for number, line in enumerate((text or "").encode().split(b"\n")):
-        words = len(line.split())
-        if words:
-            numbers.append(number)
-            hashes.append(xxhash.xxh3_128_digest(line))
-            ends.append(ends[-1] + words)
-    if ends[-1] < min_words:
-        return []
-    total = np.array(ends)
-    spans = set()
-    reach = np.searchsorted(total, total[:-1] + min_words)
-    spans.update((i, int(e)) for i, e in enumerate(reach.tolist()) if e < len(total))
-    back = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-    spans.update((int(s), i + 1) for i, s in enumerate(back.tolist()) if s >= 0)
-    out = []
-    for i, e in sorted(spans):
-        least = min(range(i, e), key=hashes.__getitem__)
-        window = hashes[i] if e == i + 1 else xxhash.xxh3_128_digest(b"".join(hashes[i:e]))
-        out.append((numbers[i], numbers[e - 1], window, int.from_bytes(hashes[least][:8], "little", signed=True), numbers[least]))
-    return out
+    least, _ = window_hashes(text, min_words)
+    if not len(least):
+        return least
+    starts = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
+    lengths = np.diff(np.append(starts, len(least)))
+    return np.repeat(least[starts], np.where(lengths > min_words, 2, 1))
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """(doc_id, first, last): the lines of ``docs`` (doc_id, text) that repeat an earlier passage."""
+def _mark(min_words: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = batch[["doc_id", "version", "content"]].assign(
+                fingerprints=[fingerprints(t, min_words) for t in batch["text"]])
+            yield found[found["fingerprints"].map(len) > 0]
+
+    return run
+
+
+def _candidates(min_words: int):
+    """Windows whose fingerprint is among the document's shared ones."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held, size = [], 0
+            for doc_id, version, text, shared in zip(batch["doc_id"], batch["version"], batch["text"], batch["shared"]):
+                least, window = window_hashes(text, min_words)
+                start = np.flatnonzero(np.isin(least, shared))
+                held.append(pd.DataFrame({"doc_id": doc_id, "version": version, "start": start.astype(np.int32),
+                                          "fingerprint": least[start], "window": window[start]}))
+                size += len(start)
+                if size > BATCH_ROWS:
+                    yield pd.concat(held, ignore_index=True)
+                    held, size = [], 0
+            if held:
+                yield pd.concat(held, ignore_index=True)
+
+    return run
+
+
+def _joined_runs(min_words: int):
+    """Join the windows of a document that overlap or touch into runs of words."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["first", "last", "window", "fingerprint", "at"]
         for batch in batches:
-            found = [(d, *w) for d, t in zip(batch["doc_id"], batch["text"]) for w in line_windows(t, min_words)]
-            yield pd.DataFrame(found, columns=["doc_id", *names])
-
-    source = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    windows = keep(source.mapInPandas(run, WINDOW_SCHEMA), "line-windows")
-    place = F.struct("doc_id", "at")
-    shared = keep(windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-                  .where("a < b").select("fingerprint"), "shared-fingerprints")
-    candidates = keep(windows.join(shared, "fingerprint").select("doc_id", "first", "last", "window"), "candidate-windows")
-    here = F.struct("doc_id", "first")
-    earliest = keep(candidates.groupBy("window").agg(F.min(here).alias("earliest"), F.max(here).alias("latest"))
-                    .where("earliest < latest").select("window", "earliest"), "repeated-windows")
-    repeats = candidates.join(earliest, "window").where(here > F.col("earliest")).select("doc_id", "first", "last").distinct()
-    # Join windows that overlap or touch into runs.
-    before = Window.partitionBy("doc_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    starts = F.coalesce((F.col("first") > F.max("last").over(before) + 1).cast("int"), F.lit(1))
-    runs = repeats.withColumn("_starts", starts).withColumn(
-        "_run", F.sum("_starts").over(Window.partitionBy("doc_id").orderBy("first", "last")))
-    return runs.groupBy("doc_id", "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
-
-
-def _without_lines(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
+            firsts, lasts = [], []
+            for starts in batch["starts"]:
+                at = np.unique(starts)
+                cuts = np.flatnonzero(np.diff(at) > min_words)
+                firsts.append(at[np.concatenate(([0], cuts + 1))])
+                lasts.append(at[np.append(cuts, len(at) - 1)] + min_words - 1)
+            yield batch[["doc_id", "version"]].assign(firsts=firsts, lasts=lasts)
+
+    return run
+
+
+def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """(doc_id, version, firsts, lasts): the words of ``docs`` (doc_id, text) that repeat an earlier passage.
+
+    Words are numbered from 0. ``version`` is the text's XXH64 hash, which
+    tells apart texts under one doc_id. A text that equals an earlier one has
+    a single run without an end, NULL.
+    """
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    marks = keep(texts.withColumn("content", F.md5("text")).mapInPandas(
+        _mark(min_words), "doc_id long, version long, content string, fingerprints array<long>"), "text-fingerprints")
+    firsts = keep(marks.groupBy("content").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("latest"))
+                  .where("original < latest").select("content", "original"), "copied-texts")
+    named = marks.join(firsts, "content", "left")
+    copies = named.where("doc_id > original").select(
+        "doc_id", "version", F.array(F.lit(0)).alias("firsts"), F.array(F.lit(None).cast("int")).alias("lasts")).distinct()
+    prints = keep(named.where("original IS NULL OR doc_id = original").select(
+        "doc_id", F.explode("fingerprints").alias("fingerprint")), "fingerprint-places")
+    shared = keep(prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "shared-fingerprints")
+    wanted = keep(prints.join(shared, "fingerprint").groupBy("doc_id").agg(
+        F.collect_set("fingerprint").alias("shared")), "shared-by-document")
+
+    candidates = keep(texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInPandas(
+        _candidates(min_words), "doc_id long, version long, start int, fingerprint long, window long"), "candidate-windows")
+    place = F.struct("doc_id", "start")
+    earliest = keep(candidates.groupBy("fingerprint", "window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .where("first < last").select("fingerprint", "window", "first"), "repeated-windows")
+    later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + min_words)
+    repeats = candidates.join(earliest, ["fingerprint", "window"]).where(later)
+    runs = repeats.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts")).mapInPandas(
+        _joined_runs(min_words), "doc_id long, version long, firsts array<int>, lasts array<int>")
+    return runs.join(copies, ["doc_id", "version"], "left_anti").unionByName(copies)
+
+
+def _without_words(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
     def cut(text: str | None, first: np.ndarray | None, last: np.ndarray | None) -> str | None:
         if text is None:
             return None
-        lines, kept, at = text.split("\n"), [], 0
-        for a, b in sorted(zip(first, last)):
-            kept += lines[at:a]
-            at = b + 1
-        return "\n".join(kept + lines[at:])
+        begins = [m.start() for m in WORD.finditer(text)] + [len(text)]
+        kept, at = [], 0
+        for a, b in zip(first, last):
+            kept.append(text[at:begins[int(a)]])
+            at = len(text) if pd.isna(b) else begins[int(b) + 1]
+        return "".join(kept) + text[at:]
 
     return pd.Series([cut(t, a, b) for t, a, b in zip(texts, firsts, lasts)], dtype=object)
 
 
 def _with_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    runs = keep(repeated_runs(docs, min_words).groupBy("doc_id").agg(
-        F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last")).withColumnRenamed("doc_id", "_run_id"), "repeated-runs")
+    runs = keep(repeated_runs(docs, min_words), "repeated-runs").select(
+        F.col("doc_id").alias("_run_id"), F.col("version").alias("_run_version"), F.col("firsts").alias("_first"), F.col("lasts").alias("_last"))
     rows = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_all"))
-    joined = rows.join(runs.hint("shuffle_hash"), F.col("_id") == F.col("_run_id"), "left")
+    same = (F.col("_id") == F.col("_run_id")) & (F.xxhash64("_all") == F.col("_run_version"))
+    joined = rows.join(runs.hint("shuffle_hash"), same, "left")
     changed = F.col("_first").isNotNull()
-    cut = F.pandas_udf(_without_lines, "string")(F.when(changed, F.col("_all")), "_first", "_last")
+    cut = F.pandas_udf(_without_words, "string")(F.when(changed, F.col("_all")), "_first", "_last")
     return joined.withColumn("_new", F.when(changed, cut).otherwise(F.col("_all")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` without repeated passages; all rows and columns are kept.
 
-    A document that only repeats earlier ones is left with an empty text. NULL
-    texts and rows without a doc_id stay as they are, and rows that repeat a
-    doc_id count as the same place, so a repeated row loses nothing to itself.
+    A document that only repeats earlier ones is left with an empty text. A
+    text that goes on repeating itself keeps the first ``min_words`` words of
+    the repetition. NULL texts and rows without a doc_id stay as they are, and
+    rows that repeat a doc_id count as the same place, so a repeated row loses
+    nothing to itself.
     """
     return with_text(_with_runs(docs, min_words), "_doc", F.col("_new"))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without passages of 50 words or more that an earlier line run holds.
+    """Every document without passages of 50 words or more that occur earlier in the corpus.
 
-    Returns doc_id, the number of deleted lines, the deleted runs as first and
-    last line numbers, and the remaining text.
+    Returns doc_id, the number of deleted words, the deleted runs as first and
+    last word numbers (from 0), and the remaining text.
     """
     cut = _with_runs(table(spark, root, "documents"), min_words=50)
-    runs = F.array_sort(F.coalesce(F.arrays_zip(F.col("_first").alias("first"), F.col("_last").alias("last")), F.expr("array()")))
+    words = F.coalesce(F.regexp_count(F.col("_all"), F.lit(WORD.pattern)), F.lit(0))
+    runs = F.coalesce(F.transform(F.arrays_zip("_first", "_last"), lambda r: F.struct(
+        r["_first"].alias("first"), F.coalesce(r["_last"], words - 1).alias("last"))), F.expr("array()"))
     return cut.select(F.col("_id").alias("doc_id"), runs.alias("removed_runs"), F.col("_new").alias("text")).select(
-        "doc_id", F.aggregate("removed_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1).alias("removed_lines"),
+        "doc_id", F.aggregate("removed_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1).alias("removed_words"),
         "removed_runs", "text")
