@@ -54,26 +54,27 @@ def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return _sliding(words, size, lambda a, b, width: a * np.uint64(pow(FACTOR, width, 1 << 64)) + b)
 
 
-def window_hashes(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprint and hash of the window of ``min_words`` words from every word on."""
-    words = (text or "").encode().split()
-    if len(words) < min_words:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _word_hashes(text: str) -> np.ndarray:
+    words = text.encode().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _least_lines(words: np.ndarray, min_words: int) -> np.ndarray:
+    """Fingerprint of the window of ``min_words`` words from every word on."""
     line = min(LINE_WORDS, min_words)
-    least = _sliding(_run_hashes(hashes, line), min_words - line + 1, lambda a, b, width: np.minimum(a, b))
-    return least.view(np.int64), _run_hashes(hashes, min_words).view(np.int64)
+    return _sliding(_run_hashes(words, line), min_words - line + 1, lambda a, b, width: np.minimum(a, b)).view(np.int64)
 
 
-def fingerprints(text: str | None, min_words: int) -> np.ndarray:
+def fingerprints(text: str, min_words: int) -> np.ndarray:
     """The fingerprints of a text in order, one for all neighbouring windows that share it.
 
     A fingerprint that spans more than a window is listed twice, as the text
     may then repeat itself.
     """
-    least, _ = window_hashes(text, min_words)
-    if not len(least):
-        return least
+    words = _word_hashes(text)
+    if len(words) < min_words:
+        return np.empty(0, np.int64)
+    least = _least_lines(words, min_words)
     starts = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
     lengths = np.diff(np.append(starts, len(least)))
     return np.repeat(least[starts], np.where(lengths > min_words, 2, 1))
@@ -90,16 +91,25 @@ def _mark(min_words: int):
 
 
 def _candidates(min_words: int):
-    """Windows whose fingerprint is among the document's shared ones."""
+    """Windows whose fingerprint is among the document's shared ones.
+
+    ``again`` marks those that the same text holds earlier, without overlap.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             held, size = [], 0
             for doc_id, version, text, shared in zip(batch["doc_id"], batch["version"], batch["text"], batch["shared"]):
-                least, window = window_hashes(text, min_words)
+                words = _word_hashes(text)
+                if len(words) < min_words:  # another text under the same doc_id
+                    continue
+                least = _least_lines(words, min_words)
                 start = np.flatnonzero(np.isin(least, shared))
-                held.append(pd.DataFrame({"doc_id": doc_id, "version": version, "start": start.astype(np.int32),
-                                          "fingerprint": least[start], "window": window[start]}))
+                window = _run_hashes(words, min_words).view(np.int64)[start]
+                _, first, same = np.unique(window, return_index=True, return_inverse=True)
+                held.append(pd.DataFrame({
+                    "doc_id": doc_id, "version": version, "start": start.astype(np.int32), "fingerprint": least[start],
+                    "window": window, "again": start >= start[first][same] + min_words}))
                 size += len(start)
                 if size > BATCH_ROWS:
                     yield pd.concat(held, ignore_index=True)
@@ -149,12 +159,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.collect_set("fingerprint").alias("shared")), "shared-by-document")
 
     candidates = keep(texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInPandas(
-        _candidates(min_words), "doc_id long, version long, start int, fingerprint long, window long"), "candidate-windows")
-    place = F.struct("doc_id", "start")
-    earliest = keep(candidates.groupBy("fingerprint", "window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                    .where("first < last").select("fingerprint", "window", "first"), "repeated-windows")
-    later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + min_words)
-    repeats = candidates.join(earliest, ["fingerprint", "window"]).where(later)
+        _candidates(min_words), "doc_id long, version long, start int, fingerprint long, window long, again boolean"),
+        "candidate-windows")
+    earliest = keep(candidates.groupBy("fingerprint", "window").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("latest"))
+                    .where("original < latest").drop("latest"), "repeated-windows")
+    repeats = candidates.join(earliest, ["fingerprint", "window"], "left").where("again OR doc_id > original")
     runs = repeats.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts")).mapInPandas(
         _joined_runs(min_words), "doc_id long, version long, firsts array<int>, lasts array<int>")
     return runs.join(copies, ["doc_id", "version"], "left_anti").unionByName(copies)
