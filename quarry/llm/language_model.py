@@ -1,19 +1,20 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network predicts every word of a text from the words on both sides of
-it. The sum of the log-probabilities it gives to the words that are there is
-the text's score: natural text is easier to fill in than lists, noise or
+A small network predicts every token of a text from the tokens on both sides
+of it. The sum of the log-probabilities it gives to the tokens that are there
+is the text's score: natural text is easier to fill in than lists, noise or
 shuffled words.
 
-The words of the whole corpus are counted first. The commonest become the
-vocabulary and set the network's starting point; rarer words are one shared
-"rare" word times the probability of their spelling. The network first decides
-between the very commonest words and classes of the others, and only then, if
-need be, between the words of a class, so most words cost one small softmax.
+The words of the whole corpus are counted first. The commonest are one token
+each; all others are spelled with tokens for frequent beginnings and endings of
+words and, where these do not fit, single bytes. So every word is predicted and
+serves as context, however rare. The vocabulary grows with the square root of
+the corpus. The network first decides between the very commonest tokens and
+classes of the others, and only then, if need be, between the tokens of a class.
 
 Training runs where the data lies. Every task starts from the same weights,
-learns from windows spread evenly over all of its documents, and returns its
-weights; Spark averages them, and the next round starts from the average.
+learns from its documents, and returns its weights; Spark averages them, and
+the next round starts from the average.
 """
 
 from __future__ import annotations
@@ -31,27 +32,30 @@ from pyspark.sql import functions as F
 from quarry.llm.common import keep
 from quarry.session import table
 
-DIRECT, CLASSES, CLASS_WORDS, HIDDEN = 32, 32, 128, 32
-VOCABULARY = DIRECT + CLASSES * CLASS_WORDS
-EDGE, RARE = 0, 1  # ids of "beyond the text" and "any word outside the vocabulary"
+DIRECT, HIDDEN = 32, 32
+LEAST_CLASSES = 64
+EDGE = 0  # id of "beyond the text"
 SIDES = (-2, -1, 1, 2)
-BATCH = 2048
+BATCH = 8192
 SCORE_TOKENS = 1 << 14
-# Output weights follow the mean gradient of a batch at this multiple of the rate for context words.
+# Output weights follow the mean gradient of a batch at this multiple of the rate for context tokens.
 OUTPUT_RATE = 10.0
-# Shapes of a network's weights, in the order of its fields.
-SHAPES = [(len(SIDES), VOCABULARY, HIDDEN), (HIDDEN,), (HIDDEN, DIRECT + CLASSES), (DIRECT + CLASSES,),
-          (CLASSES, HIDDEN, CLASS_WORDS), (CLASSES, CLASS_WORDS)]
-# Distinct words that a counting task holds before it passes them on.
+# Distinct words that a task holds at a time.
 HELD_WORDS = 300_000
-# Every task learns from about so many words, however many there are in all.
-WORDS_PER_TRAINER = 20_000_000
+# Lengths in bytes of the beginnings and endings that can become tokens.
+PIECE_BYTES = range(2, 7)
+# A task learns from about so many tokens for each of the vocabulary, so that the weights sent stay in proportion to the text.
+TRAINER_SHARE = 1000
 SLICE = 1 << 14
+TEXTS = 2000
 
 
 @dataclass
 class Network:
-    """Weights: context words at each side position to hidden units, and those to first choices and class words."""
+    """Weights: context tokens at each side position to hidden units, and those to first choices and class members.
+
+    There are as many classes as members of each.
+    """
 
     context: np.ndarray
     hidden: np.ndarray
@@ -64,10 +68,21 @@ class Network:
         return np.concatenate([getattr(self, f.name).ravel() for f in fields(self)])
 
     @staticmethod
-    def of(flat: np.ndarray) -> Network:
+    def shapes(classes: int) -> list[tuple[int, ...]]:
+        """Shapes of the weights, in the order of the fields."""
+        return [(len(SIDES), DIRECT + classes * classes, HIDDEN), (HIDDEN,), (HIDDEN, DIRECT + classes), (DIRECT + classes,),
+                (classes, HIDDEN, classes), (classes, classes)]
+
+    @staticmethod
+    def of(flat: np.ndarray, classes: int) -> Network:
         """The network whose ``flat`` weights these are; they are copied."""
-        ends = np.cumsum([math.prod(shape) for shape in SHAPES])
-        return Network(*[part.reshape(shape).astype(np.float32) for part, shape in zip(np.split(flat, ends[:-1]), SHAPES)])
+        shapes = Network.shapes(classes)
+        ends = np.cumsum([math.prod(shape) for shape in shapes])
+        return Network(*[part.reshape(shape).astype(np.float32) for part, shape in zip(np.split(flat, ends[:-1]), shapes)])
+
+    @property
+    def classes(self) -> int:
+        return len(self.word_bias)
 
     def units(self, around: np.ndarray) -> np.ndarray:
         total = self.hidden + np.take(self.context[0], around[:, 0], axis=0)
@@ -75,47 +90,67 @@ class Network:
             total += np.take(self.context[k], around[:, k], axis=0)
         return np.tanh(total, out=total)
 
+    def _members(self, units: np.ndarray, choice: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice, slice]]]:
+        """Scores of the members of each row's class, and (class, its rows, its rows among those with a class).
+
+        Rows are in order of ``choice``; those that need no class come first and have no scores.
+        """
+        ends = np.searchsorted(choice, np.arange(DIRECT, DIRECT + self.classes + 1)).tolist()
+        spans = [(c, slice(a, b), slice(a - ends[0], b - ends[0])) for c, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        scores = np.take(self.word_bias, choice[ends[0]:] - DIRECT, axis=0)
+        for c, rows, own in spans:
+            scores[own] += units[rows] @ self.words[c]
+        return scores, spans
+
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target id given the ids around it."""
-        units, choice = self.units(around), first_choice(target)
-        out = _log_softmax_at(units @ self.first + self.first_bias, choice)
-        for rows, c in _by_class(choice):
-            out[rows] += _log_softmax_at(units[rows] @ self.words[c] + self.word_bias[c], (target[rows] - DIRECT) % CLASS_WORDS)
+        order, choice = by_choice(target, self.classes)
+        units = self.units(around[order])
+        found = _log_softmax_at(units @ self.first + self.first_bias, choice)
+        scores, _ = self._members(units, choice)
+        direct = len(target) - len(scores)
+        found[direct:] += _log_softmax_at(scores, (target[order[direct:]] - DIRECT) % self.classes)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on a batch."""
-        units, choice = self.units(around), first_choice(target)
+        order, choice = by_choice(target, self.classes)
+        around = around[order]
+        units = self.units(around)
         error = _softmax_error(units @ self.first + self.first_bias, choice)
         back = error @ self.first.T
         step = OUTPUT_RATE * rate / len(target)
         self.first -= step * (units.T @ error)
         self.first_bias -= step * error.sum(axis=0)
-        for rows, c in _by_class(choice):
-            error = _softmax_error(units[rows] @ self.words[c] + self.word_bias[c], (target[rows] - DIRECT) % CLASS_WORDS)
-            back[rows] += error @ self.words[c].T
-            step = OUTPUT_RATE * rate / (len(rows) + 8)
-            self.words[c] -= step * (units[rows].T @ error)
-            self.word_bias[c] -= step * error.sum(axis=0)
+        scores, spans = self._members(units, choice)
+        error = _softmax_error(scores, (target[order[len(target) - len(scores):]] - DIRECT) % self.classes)
+        for c, rows, own in spans:
+            part = error[own]
+            back[rows] += part @ self.words[c].T
+            step = OUTPUT_RATE * rate / (len(part) + 8)
+            self.words[c] -= step * (units[rows].T @ part)
+            self.word_bias[c] -= step * part.sum(axis=0)
         back *= rate * (1 - units * units)
         self.hidden -= OUTPUT_RATE / len(target) * back.sum(axis=0)
+        flat, change = self.context.reshape(-1), back.ravel()  # numpy adds at repeated places fast in one dimension only
         for k in range(len(SIDES)):
-            order = np.argsort(around[:, k], kind="stable")
-            ids = around[order, k]
-            starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-            self.context[k][ids[starts]] -= np.add.reduceat(back[order], starts, axis=0)
+            first = (around[:, k] + k * self.context.shape[1]) * HIDDEN
+            np.subtract.at(flat, (first[:, None] + np.arange(HIDDEN)).ravel(), change)
 
 
-def first_choice(target: np.ndarray) -> np.ndarray:
-    """The network's first choice for an id: the word itself, or its class."""
-    return np.where(target < DIRECT, target, DIRECT + (target - DIRECT) // CLASS_WORDS)
+def by_choice(target: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ids by the network's first choice for them (the token itself, or its class), and the choices so ordered."""
+    choice = np.where(target < DIRECT, target, DIRECT + (target - DIRECT) // classes)
+    order = np.argsort(choice.astype(np.uint16), kind="stable")  # 16 bits sort much faster
+    return order, choice[order]
 
 
 def _log_softmax_at(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    logits -= logits.max(axis=1, keepdims=True)
     chosen = logits[np.arange(len(at)), at]
-    top = logits.max(initial=0)  # one for all rows: they are close, and float32 has room
-    logits -= top
-    return chosen - top - np.log(np.exp(logits, out=logits).sum(axis=1))
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
 def _softmax_error(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -126,22 +161,15 @@ def _softmax_error(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _by_class(choice: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    order = np.argsort(choice.astype(np.uint8), kind="stable")
-    ends = np.searchsorted(choice[order], np.arange(DIRECT, DIRECT + CLASSES + 1))
-    for c in range(CLASSES):
-        if ends[c] < ends[c + 1]:
-            yield order[ends[c]:ends[c + 1]], c
-
-
-def starting_network(counts: np.ndarray) -> Network:
-    """A network that gives every vocabulary id its share of ``counts``, whatever is around it."""
+def starting_network(counts: np.ndarray, classes: int) -> Network:
+    """A network that gives every id its share of ``counts``, whatever is around it."""
+    shapes = Network.shapes(classes)
     share = np.log(np.maximum(counts, 1e-3) / max(counts.sum(), 1.0))
-    words = share[DIRECT:].reshape(CLASSES, CLASS_WORDS)
+    words = share[DIRECT:].reshape(classes, classes)
     by_class = np.log(np.exp(words).sum(axis=1))
-    context = np.random.default_rng(5).normal(scale=0.1, size=SHAPES[0])
-    parts = [context, np.zeros(HIDDEN), np.zeros(SHAPES[2]), np.concatenate([share[:DIRECT], by_class]),
-             np.zeros(SHAPES[4]), words - by_class[:, None]]
+    context = np.random.default_rng(5).normal(scale=0.1, size=shapes[0])
+    parts = [context, np.zeros(HIDDEN), np.zeros(shapes[2]), np.concatenate([share[:DIRECT], by_class]),
+             np.zeros(shapes[4]), words - by_class[:, None]]
     return Network(*[p.astype(np.float32) for p in parts])
 
 
@@ -161,56 +189,106 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _spelling(counts: DataFrame) -> np.ndarray:
-    """Log-probability of each byte in the corpus's distinct words, 0x20 being a word's end."""
-    letters = counts.select(F.explode(F.split(F.hex("word"), "(?<=\\G..)(?!$)")).alias("byte")).groupBy("byte").count().collect()
-    total = np.full(256, 0.5)
-    for r in letters:
-        total[int(r["byte"], 16)] += r["count"]
-    total[0x20] += counts.count()
-    return np.log(total / total.sum())
+def choose_tokens(counts: DataFrame, size: int) -> list[bytes]:
+    """Up to ``size`` tokens: the commonest words, frequent beginnings and endings of the others, and all single bytes.
+
+    A space stands for the end of a word.
+    """
+    top = counts.orderBy(F.desc("n"), "word").limit(size * 3 // 4).collect()
+    words = [bytes(r["word"]) + b" " for r in top]
+    pieces = []
+    if len(top) == size * 3 // 4:
+        n, word = F.lit(top[-1]["n"]), F.lit(bytes(top[-1]["word"]))
+        others = counts.where((F.col("n") < n) | (F.col("n") == n) & (F.col("word") > word))
+        ended, length = F.concat("word", F.lit(b" ")), F.length("word") + 1
+        ends = [F.when(length >= k, part) for k in PIECE_BYTES for part in (F.substring(ended, 1, k), F.substring(ended, -k, k))]
+        found = others.select("n", F.explode(F.array(*ends)).alias("piece")).where("piece IS NOT NULL").groupBy("piece").agg(F.sum("n").alias("n"))
+        saved = F.col("n") * (F.length("piece") - 1)
+        pieces = [bytes(r["piece"]) for r in found.orderBy(saved.desc(), "piece").limit(size - len(top) - 256).collect()]
+    return list(dict.fromkeys([*words, *pieces, *(bytes([b]) for b in range(256))]))
+
+
+class Speller(dict):
+    """The ids of any word, as bytes: its own token, or else the longest tokens that fit, from its beginning on."""
+
+    def __init__(self, tokens: list[bytes], kind: np.dtype):
+        super().__init__()
+        self.ids = {t: np.array([i], kind).tobytes() for i, t in enumerate(tokens, EDGE + 1)}
+
+    def __missing__(self, word: bytes) -> bytes:
+        left = word + b" "
+        found = self.ids.get(left)
+        if found is None:
+            parts, at = [], 0
+            while at < len(left):
+                for k in range(PIECE_BYTES[-1], 0, -1):
+                    part = self.ids.get(left[at:at + k])
+                    if part is not None:
+                        break
+                parts.append(part)
+                at = min(at + k, len(left))
+            found = b"".join(parts)
+        if len(self) >= HELD_WORDS:
+            self.clear()
+        self[word] = found
+        return found
+
+
+def encode(docs: DataFrame, tokens: list[bytes], kind: np.dtype) -> DataFrame:
+    """(doc_id, n_words, ids): the token ids of every text, as numbers of type ``kind``."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = Speller(shared.value, kind)
+        for batch in batches:
+            texts = [(text or "").encode().lower().split() for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": [len(t) for t in texts],
+                                "ids": [b"".join([known[w] for w in t]) for t in texts]})
 
-def encode(docs: DataFrame, vocabulary: list[bytes], spelling: np.ndarray) -> DataFrame:
-    """(doc_id, ids, spelled): vocabulary ids as uint16, and the log-probability of the rare words' spellings."""
-    shared = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(vocabulary, RARE + 1)})
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_words long, ids binary")
+
+
+def count_ids(encoded: DataFrame, size: int, kind: np.dtype) -> np.ndarray:
+    """How often each of ``size`` ids occurs."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            packed, spelled = [], []
-            for text in batch["text"]:
-                words = (text or "").encode().lower().split()
-                ids = np.fromiter((known.get(w, RARE) for w in words), np.uint16, len(words))
-                rare = b" ".join([w for w, i in zip(words, ids.tolist()) if i == RARE] + [b""])
-                packed.append(ids.tobytes())
-                spelled.append(float(spelling[np.frombuffer(rare, np.uint8)].sum()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": packed, "spelled": spelled})
+            for ids in batch["ids"]:
+                np.add.at(total, np.frombuffer(ids, kind), 1)
+        there = np.flatnonzero(total)
+        yield pd.DataFrame({"id": there, "n": total[there]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, ids binary, spelled double")
+    counts = np.zeros(size)
+    for r in encoded.select("ids").mapInPandas(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[r["id"]] = r["n"]
+    return counts
 
 
-def _padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids with edges between the texts, and the places of the words among them."""
-    edge = np.full(2, EDGE, np.uint16)
+def _padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids with edges between the texts, the places of the tokens among them, and each token's number in its text."""
+    edge = np.full(2, EDGE, texts[0].dtype)
     ids = np.concatenate([edge, *[part for t in texts for part in (t, edge)]])
-    return ids.astype(np.int64), np.flatnonzero(ids != EDGE)
+    places = np.flatnonzero(ids != EDGE)
+    lengths = np.array([len(t) for t in texts])
+    return ids.astype(np.int64), places, places - np.repeat(np.cumsum(lengths + 2) - lengths, lengths)
 
 
-def train(encoded: DataFrame, network: Network, words: int, rounds: int = 2, every: int = 32, rate: float = 0.1) -> Network:
-    """Learn from every ``every``-th word of each document; the average of all tasks' weights after each round."""
-    rows = encoded.select("ids").coalesce(max(1, math.ceil(words / WORDS_PER_TRAINER)))
+def train(encoded: DataFrame, network: Network, tokens: int, kind: np.dtype, rounds: int = 2, rate: float = 0.1) -> Network:
+    """Learn from every 32nd token of each document; the average of all tasks' weights after each round."""
+    classes = network.classes
+    rows = encoded.select("ids").coalesce(max(1, math.ceil(tokens / (TRAINER_SHARE * classes * classes))))
     context = encoded.sparkSession.sparkContext
     for turn in range(rounds):
         start = context.broadcast(network.flat())
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own = Network.of(start.value)
+            own = Network.of(start.value, classes)
             rng, seen = np.random.default_rng(turn), 0
             for batch in batches:
-                for at in range(0, len(batch), 2000):
-                    ids, places = _padded([np.frombuffer(b, np.uint16) for b in batch["ids"].iloc[at:at + 2000]])
-                    places = rng.permutation(places[(places + turn) % every == 0])
+                for at in range(0, len(batch), TEXTS):
+                    ids, places, numbers = _padded([np.frombuffer(b, kind) for b in batch["ids"].iloc[at:at + TEXTS]])
+                    places = rng.permutation(places[(numbers + turn) % 32 == 0])
                     for a in range(0, len(places), BATCH):
                         here = places[a:a + BATCH]
                         own.learn(ids[here[:, None] + np.array(SIDES)], ids[here], rate / (1 + turn))
@@ -232,26 +310,27 @@ def train(encoded: DataFrame, network: Network, words: int, rounds: int = 2, eve
         schema = "part int, seen long, weights binary"
         parts = rows.mapInPandas(run, schema).repartition("part").mapInPandas(average, schema).orderBy("part").collect()
         if parts and parts[0]["seen"]:
-            network = Network.of(np.frombuffer(b"".join(p["weights"] for p in parts), np.float32))
+            network = Network.of(np.frombuffer(b"".join(p["weights"] for p in parts), np.float32), classes)
     return network
 
 
-def score(encoded: DataFrame, network: Network) -> DataFrame:
+def score(encoded: DataFrame, network: Network, kind: np.dtype) -> DataFrame:
     """(doc_id, n_words, log_probability) of every encoded document."""
-    shared = encoded.sparkSession.sparkContext.broadcast(network.flat())
+    shared, classes = encoded.sparkSession.sparkContext.broadcast(network.flat()), network.classes
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = Network.of(shared.value)
-        for batch in batches:
-            texts = [np.frombuffer(b, np.uint16) for b in batch["ids"]]
-            ids, places = _padded(texts)
-            lengths = np.array([len(t) for t in texts])
-            each = np.zeros(len(places))
-            for a in range(0, len(places), SCORE_TOKENS):
-                here = places[a:a + SCORE_TOKENS]
-                each[a:a + SCORE_TOKENS] = net.log_probabilities(ids[here[:, None] + np.array(SIDES)], ids[here])
-            sums = np.bincount(np.repeat(np.arange(len(texts)), lengths), weights=each, minlength=len(texts))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": lengths, "log_probability": sums + batch["spelled"]})
+        net = Network.of(shared.value, classes)
+        for whole in batches:
+            for at in range(0, len(whole), TEXTS):
+                batch = whole.iloc[at:at + TEXTS]
+                texts = [np.frombuffer(b, kind) for b in batch["ids"]]
+                ids, places, _ = _padded(texts)
+                each = np.zeros(len(places))
+                for a in range(0, len(places), SCORE_TOKENS):
+                    here = places[a:a + SCORE_TOKENS]
+                    each[a:a + SCORE_TOKENS] = net.log_probabilities(ids[here[:, None] + np.array(SIDES)], ids[here])
+                sums = np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), weights=each, minlength=len(texts))
+                yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": batch["n_words"], "log_probability": sums})
 
     return encoded.mapInPandas(run, "doc_id long, n_words long, log_probability double")
 
@@ -264,13 +343,13 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     Repeated rows give repeated results.
     """
     counts = keep(count_words(docs), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()
     words = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    known = np.zeros(VOCABULARY)
-    known[RARE + 1:RARE + 1 + len(top)] = [r["n"] for r in top]
-    known[RARE] = words - known.sum()
-    encoded = keep(encode(docs, [bytes(r["word"]) for r in top], _spelling(counts)), "encoded-documents")
-    scored = score(encoded, train(encoded, starting_network(known), words))
+    classes = max(LEAST_CLASSES, math.ceil(words ** 0.25))
+    size = DIRECT + classes * classes
+    kind = np.min_scalar_type(size)
+    encoded = keep(encode(docs, choose_tokens(counts, size - 1), kind), "encoded-documents")
+    known = count_ids(encoded, size, kind)
+    scored = score(encoded, train(encoded, starting_network(known, classes), int(known.sum()), kind), kind)
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
 
 
