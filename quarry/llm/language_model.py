@@ -14,7 +14,8 @@ classes of the others, and only then, if need be, between the tokens of a class.
 
 Training runs where the data lies. Every task starts from the same weights,
 learns from its documents, and returns its weights; Spark averages them, and
-the next round starts from the average.
+the next round starts from the average. Each round takes its share of every
+document's tokens, and all rounds together take every token once.
 """
 
 from __future__ import annotations
@@ -275,7 +276,7 @@ def _padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def train(encoded: DataFrame, network: Network, tokens: int, kind: np.dtype, rounds: int = 2, rate: float = 0.1) -> Network:
-    """Learn from every 32nd token of each document; the average of all tasks' weights after each round."""
+    """Learn from every token once, a part of each document's in each round; tasks' weights are averaged after each."""
     classes = network.classes
     rows = encoded.select("ids").coalesce(max(1, math.ceil(tokens / (TRAINER_SHARE * classes * classes))))
     context = encoded.sparkSession.sparkContext
@@ -288,7 +289,7 @@ def train(encoded: DataFrame, network: Network, tokens: int, kind: np.dtype, rou
             for batch in batches:
                 for at in range(0, len(batch), TEXTS):
                     ids, places, numbers = _padded([np.frombuffer(b, kind) for b in batch["ids"].iloc[at:at + TEXTS]])
-                    places = rng.permutation(places[(numbers + turn) % 32 == 0])
+                    places = rng.permutation(places[numbers % rounds == turn])
                     for a in range(0, len(places), BATCH):
                         here = places[a:a + BATCH]
                         own.learn(ids[here[:, None] + np.array(SIDES)], ids[here], rate / (1 + turn))

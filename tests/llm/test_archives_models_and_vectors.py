@@ -54,11 +54,16 @@ def test_text_in_order_is_likelier_than_shuffled_text(spark):
 
 def test_rare_words_are_scored_by_their_context(spark):
     common = [f"w{i}" for i in range(5000)]
-    texts = [" ".join(common)] * 2 + ["w1 zebra w2 w3 quagga w4", "w1 quagga w2 w3 zebra w4"]
+    texts = [" ".join(common)] * 2 + ["w1 zebra w2 w3 xylem w4", "w1 xylem w2 w3 zebra w4"]
     got = {r["doc_id"]: r["log_probability"] for r in pseudo_likelihood(documents(spark, texts)).collect()}
     assert abs(got[2] - got[3]) > 1e-4
 
 
+def test_short_texts_are_learned_from(spark):
+    got = pseudo_likelihood(documents(spark, ["a b " * 10])).first()
+    assert got["per_word"] > np.log(0.5) + 1e-4
+
+
 def test_likelihood_of_odd_rows(spark):
     got = pseudo_likelihood(odd_documents(spark)).collect()
     assert {r["doc_id"]: r["n_words"] for r in got} == {0: 0, 1: 0, 2: 0, 3: 60_000, 4: 2, None: 2}
