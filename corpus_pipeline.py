@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document piece in training sequences of 4096 tokens."""
-    return pack(docs, read_tokenizer(), capacity=4096, with_ids=False)
+    """The token ids of every document piece and their place in training sequences of 4096 tokens."""
+    return pack(docs, read_tokenizer(), capacity=4096)
 
 
 STAGES = [

@@ -205,8 +205,13 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, with_ids: b
     training sequence. Repeated rows are packed as often as they occur.
     """
     tokens = token_pieces(docs, tokenizer_json, capacity).withColumn("ids_crc32", F.crc32("ids"))
-    pieces = keep(tokens.select("doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids), "token-pieces")
-    return place_pieces(pieces, capacity)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    if not with_ids:
+        return place_pieces(keep(tokens.select(*columns), "token-pieces"), capacity)
+    # Places are found without the ids, which are large and so move only once.
+    pieces = keep(tokens.select(*columns, "ids", F.monotonically_increasing_id().alias("_row")), "token-pieces")
+    placed = place_pieces(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("_row", "ids"), "_row").select(*columns, "ids", "sequence_id", "offset")
 
 
 def read_tokenizer(folder: str | None = None) -> str:

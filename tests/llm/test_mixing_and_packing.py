@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm.mixing import mix, mixed_documents, source_targets
 from quarry.llm.packing import TOKENIZER_FILE, pack, plan_packing, read_tokenizer
 from quarry.llm.word_bpe import word_ids
@@ -93,6 +94,13 @@ def test_sequences_hold_the_documents_tokens(spark):
         assert sum((ids for _, ids in sorted(parts[i])), []) == full.encode(text, add_special_tokens=False).ids + [1]
 
 
+def test_the_prepared_corpus_holds_its_token_ids(spark):
+    got = corpus_pipeline.pack_sequences(spark, documents(spark, ["some words here"] * 3), "").collect()
+    want = [*np.frombuffer(word_ids(read_tokenizer()).encode("some words here"), "<u4").tolist(), 1]
+    assert [np.frombuffer(r["ids"], "<u4").tolist() for r in got] == [want] * 3
+    assert len({(r["sequence_id"], r["offset"]) for r in got}) == 3
+
+
 def test_packing_of_odd_rows(spark):
     got = pack(odd_documents(spark), read_tokenizer(), with_ids=False).toPandas()
     assert (got[got["doc_id"].isin([0, 1, 2])]["length"] == 1).all() and len(got[got["doc_id"] == 4]) == 2
