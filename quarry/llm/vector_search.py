@@ -1,13 +1,16 @@
 """Approximate nearest neighbours by inner product, on one small-world graph per shard.
 
-Distinct vectors are dealt over shards by hash. One task per shard builds a
+Distinct vectors are dealt over shards by length, and by hash among those of
+similar length. One task per shard builds a
 hierarchical navigable small-world graph (Malkov and Yashunin, 2016), held as
 flat arrays of neighbour numbers, and then streams the queries past it. The
 best rows of all shards are merged per query.
 
 Inner products do not obey the triangle inequality, so vectors are scaled by
-the largest norm and get one more component that brings each to length 1;
-then the largest inner product is also the smallest angle. Reported scores are
+the largest norm of their shard and get one more component that brings each to
+length 1; then the largest inner product is also the smallest angle. As norms
+in a shard differ by a factor of four at most, a few very long vectors do not
+make the others look alike. Reported scores are
 inner products of the original vectors in double precision.
 """
 
@@ -125,16 +128,14 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _searcher(most: int, breadth: int, largest: float):
+def _searcher(most: int, breadth: int):
     """Reads each shard's vectors first, then its queries, and yields every query's best rows."""
 
     def unit(rows: pd.Series, fill: bool) -> np.ndarray:
-        scaled = np.stack(rows.to_numpy()).astype(float) / largest
-        if fill:
-            last = np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1)))
-        else:
-            scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-300)
-            last = np.zeros(len(scaled))
+        own = np.stack(rows.to_numpy()).astype(float)
+        norms = np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-300)
+        scaled = own / (norms.max() if fill else norms)
+        last = np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1))) if fill else np.zeros(len(scaled))
         return np.column_stack([scaled, last]).astype(np.float32)
 
     def answers(graph: SmallWorld, vectors: np.ndarray, copies: list, queries: pd.DataFrame) -> pd.DataFrame:
@@ -188,19 +189,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20, breadth: int
     distinct = keep(copies.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("copies")), "distinct-vectors")
     asked = keep(ready(queries).dropDuplicates(["vec_id"]), "vector-queries")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    count, largest = distinct.agg(F.count(F.lit(1)), F.max(norm)).first()
-    shards, replicas = max(1, math.ceil(count / shard_rows)), max(1, math.ceil(asked.count() / replica_queries))
+    # Bands of norms from half to twice a power of four; norms about 1, the most usual, share one.
+    band = F.round(F.log2(F.greatest(norm, F.lit(1e-300))) / 2).cast("int")
+    shards, dealt_to = 0, F.lit(0)
+    banded = distinct.withColumn("band", band)
+    for r in banded.groupBy("band").count().orderBy("band").collect():
+        own = math.ceil(r["count"] / shard_rows)
+        dealt_to = F.when(F.col("band") == r["band"], F.pmod(F.xxhash64("vector"), F.lit(own)) + shards).otherwise(dealt_to)
+        shards += own
+    shards, replicas = max(1, shards), max(1, math.ceil(asked.count() / replica_queries))
 
     def numbers(end: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(end - 1)))
 
-    stored = distinct.select(F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), numbers(replicas).alias("replica"),
+    stored = banded.select(dealt_to.cast("int").alias("shard"), numbers(replicas).alias("replica"),
                              F.lit(None).cast("long").alias("query_id"), "vector", "copies")
     served = asked.select(numbers(shards).alias("shard"), F.pmod(F.xxhash64("vec_id"), F.lit(replicas)).cast("int").alias("replica"),
                           F.col("vec_id").alias("query_id"), "vector", F.lit(None).cast("array<long>").alias("copies"))
     dealt = stored.unionByName(served).repartition(shards * replicas, "shard", "replica").sortWithinPartitions(
         "shard", "replica", F.col("query_id").asc_nulls_first())
-    found = dealt.mapInPandas(_searcher(most, breadth, largest or 1.0), "query_id long, vec_id long, score double")
+    found = dealt.mapInPandas(_searcher(most, breadth), "query_id long, vec_id long, score double")
     best = top_k_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], most)
     return best.select("query_id", "rank", "vec_id", "score")
 

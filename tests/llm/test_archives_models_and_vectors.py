@@ -89,6 +89,18 @@ def test_neighbours_match_a_full_search(spark):
     assert hits >= 0.9 * 600
 
 
+def test_one_long_vector_does_not_hide_the_others(spark):
+    vectors = np.random.default_rng(10).normal(size=(2000, 16))
+    vectors[7] *= 10_000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    hits = 0
+    for r in nearest(table, table.where("vec_id % 50 = 0"), most=10).groupBy("query_id").agg({"vec_id": "collect_set"}).collect():
+        scores = vectors @ vectors[r[0]]
+        scores[r[0]] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10].tolist()) & set(r[1]))
+    assert hits >= 0.9 * 400
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]),
             (7, []), (None, [1.0, 1.0]), (1, [0.5, 1.0])]
