@@ -17,6 +17,7 @@ installed.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -48,6 +49,9 @@ IMPLIED_CLOSE = {
     "dt": ({"dd", "dt"}, {"dl", "html"}),
 }
 
+# Python refuses to convert numbers of over 4300 digits; eight without leading zeros are beyond Unicode already.
+LONG_REFERENCE = re.compile("&#([0-9]{4000,})")
+
 OUTPUT_SCHEMA = (
     "page_id long, selector string, ordinal int, text string, attr string, "
     "child_text string, child_attr string, has_child boolean"
@@ -160,6 +164,10 @@ class _Extractor(HTMLParser):
                 return -1
         return -1
 
+    def parse_marked_section(self, i, report=1):
+        """As in browsers, ``<![...`` is a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i)
+
     # -- parser events
     def handle_starttag(self, tag, attrs):
         if tag in IMPLIED_CLOSE:
@@ -236,13 +244,9 @@ def parse_page(html: str, selectors: Sequence[Selector]) -> list[tuple]:
     Returns tuples (selector, ordinal, text, attr, child_text, child_attr, has_child).
     """
     parser = _Extractor(selectors)
-    try:
-        parser.feed(html)
-        found = parser.finish()
-    except Exception:
-        found = parser.found
+    parser.feed(LONG_REFERENCE.sub(lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), html))
     out = []
-    for m in found:
+    for m in parser.finish():
         out.append((
             selectors[m.sel].name, m.ordinal, "".join(m.text), m.attr,
             "".join(m.child_text) if m.child_text is not None else None, m.child_attr, m.has_child,

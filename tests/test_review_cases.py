@@ -102,3 +102,9 @@ def test_a_cluster_needs_shared_storage():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_dir(Cluster)
+
+
+def test_unknown_marked_sections_do_not_end_a_page():
+    # Markup made up for the test.
+    page = f'<a href="1">x</a><![foo]><a href="2">y</a><![ >&#{"9" * 5000};<a href="3">z</a>'
+    assert [m[3] for m in parse_page(page, [Selector("a", "a", keep_attr="href")])] == ["1", "2", "3"]
