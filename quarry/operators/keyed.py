@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import file_system
-
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``key`` (a column or a list of columns): the row greatest
@@ -32,74 +30,31 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     return best.select(*keys, *[F.col("_best").getField(c).alias(c) for c in rest])
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[int]:
-    fs, jpath = file_system(spark, path)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 class KeyedTable:
-    """A table keyed by ``key`` that keeps the latest row per key.
-
-    Every merge writes a complete new version into a fresh staging folder
-    and renames it to the next free ``v=N`` under ``path``; readers take the
-    highest committed version. A failed write leaves the previous version
-    readable. A writer that finds its number taken merges again on top of the
-    newer version, so no writer's rows are lost, and a replayed batch changes
-    nothing, as merging is idempotent. Of the versions that this object wrote,
-    the latest ``KEPT`` stay.
+    """A table keyed by ``key`` whose readers see the latest row per key.
+
+    Every merged batch is reduced to its latest rows and appended as Parquet
+    files of its own folder under ``path``; reading picks the latest row per
+    key over all batches. So a merge costs as much as its batch, writers never
+    wait for each other, and a batch written twice changes nothing.
+    :meth:`compact` writes the current state as one table, for readers of a
+    store with very many batches.
     """
 
-    KEPT = 3
-
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: Sequence[Column]):
         self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, list(order)
-        self._written: list[int] = []
-
-    def versions(self) -> list[int]:
-        return _committed_versions(self.spark, self.path)
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        versions = self.versions()
-        if version is None:
-            version = versions[-1] if versions else None
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={version}")
+    def merge(self, batch: DataFrame) -> None:
+        """Add the rows of ``batch``; later ones replace earlier ones of their key."""
+        latest_per_key(batch, self.key, self.order).write.parquet(f"{self.path}/batch-{uuid.uuid4().hex}")
 
-    def merge(self, batch: DataFrame) -> int:
-        """Merge ``batch`` over the latest version; returns the new version's number."""
-        while True:
-            versions = self.versions()
-            version = versions[-1] + 1 if versions else 1
-            current = self.read(versions[-1]) if versions else None
-            combined = batch if current is None else current.unionByName(batch)
-            if self._publish(latest_per_key(combined, self.key, self.order), version):
-                break
-        self._written.append(version)
-        while len(self._written) > self.KEPT:
-            fs, old = file_system(self.spark, f"{self.path}/v={self._written.pop(0)}")
-            fs.delete(old, True)
-        return version
+    def read(self) -> DataFrame:
+        """The latest row of every key."""
+        rows = self.spark.read.option("recursiveFileLookup", True).parquet(self.path)
+        return latest_per_key(rows, self.key, self.order)
 
-    def _publish(self, rows: DataFrame, version: int) -> bool:
-        """Write ``rows`` as ``version``; False if another writer has published that number."""
-        name = f"_staging-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}")
-        fs, staged = file_system(self.spark, f"{self.path}/{name}")
-        _, target = file_system(self.spark, f"{self.path}/v={version}")
-        if fs.exists(target) or not fs.rename(staged, target):
-            fs.delete(staged, True)
-            return False
-        # A rename onto a folder that has just appeared puts ours inside it.
-        _, nested = file_system(self.spark, f"{self.path}/v={version}/{name}")
-        if fs.exists(nested):
-            fs.delete(nested, True)
-            return False
-        return True
+    def compact(self, path: str) -> KeyedTable:
+        """Write the current state to the new folder ``path`` as a keyed table of one batch."""
+        smaller = KeyedTable(self.spark, path, self.key, self.order)
+        smaller.merge(self.read())
+        return smaller

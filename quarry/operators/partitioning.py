@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Give a CPU-heavy stage at least one partition per core.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Split the rows of a CPU-heavy stage by the hash of ``key``, a column with many values.
 
-    A small input stored as one file is read as one partition, which would
-    leave model fitting or page parsing in a single task. Inputs that
-    already have enough partitions, as any large table does, are returned
-    unchanged, so no extra shuffle is added at scale.
+    Files may hold any number of rows, so model fitting or page parsing could
+    otherwise land in a few tasks. The number of parts is the session's
+    ``spark.sql.shuffle.partitions``; which rows lie together depends on the
+    key alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

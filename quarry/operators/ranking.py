@@ -14,13 +14,16 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     """Add the 1-based position of each row in a total order.
 
     A window ordered over the whole table would run in one task. Instead the
-    rows are range-partitioned and sorted, each partition numbers its own
-    rows, and a prefix sum over the (few) per-partition counts gives the
-    offsets. The sorted table is checkpointed so both passes see the same
-    partitions. ``order`` must be a total order for the result to be unique.
+    rows are range-partitioned and sorted once, and each row's
+    ``monotonically_increasing_id`` tells its partition (upper bits) and its
+    place there (lower 33 bits). A prefix sum over the (few) per-partition
+    counts gives the offsets. The sorted table is checkpointed so both passes
+    see the same numbers. ``order`` must be a total order for the result to be
+    unique.
     """
     work_dir(df.sparkSession)
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    numbered = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    sorted_df = numbered.withColumn("_pid", F.shiftright("_at", 33))
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -29,12 +32,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
             F.lit(0),
         ).alias("_offset"),
     )
-    local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     # One row per partition of the sorted table: bounded by the partition count.
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_pid", "_local", "_offset")
+        sorted_df.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_offset") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1).cast("int"))
+        .drop("_pid", "_at", "_offset")
     )
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_per_group
-from quarry.operators.relational import concat_pages
-from quarry.plans.crawl import ranking_logins
-from quarry.session import table
+from quarry.operators.relational import concat_pages, first_gap
+from quarry.plans.crawl import listed_logins, ranking_logins
+from quarry.session import fresh_path, table
 
 REPOS_SCHEMA = "array<struct<id:bigint,name:string,fork:boolean,stargazers_count:bigint,language:string>>"
 CATALOG_SCHEMA = (
@@ -87,7 +87,8 @@ def star_stats(responses: DataFrame) -> DataFrame:
 
 def catalogue_records(responses: DataFrame) -> DataFrame:
     """One row per record of successful catalogue responses."""
-    ok = responses.where((F.col("endpoint") == "catalog") & (F.col("status") == 200))
+    usable = (F.col("endpoint") == "catalog") & (F.col("status") == 200)
+    ok = responses.where(usable & (json_shape(F.when(usable, F.col("body"))) == "records"))
     parsed = ok.select("response_id", F.from_json("body", CATALOG_SCHEMA).alias("b"))
     rec = parsed.select("response_id", F.posexplode("b.records").alias("position", "r"))
     return rec.select(
@@ -100,23 +101,58 @@ def catalogue_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_problems(responses: DataFrame) -> DataFrame:
-    """Each unusable response with its first failing reason."""
-    shape = json_shape(F.when(F.col("status") == 200, F.col("body")))
-    responses = responses.withColumn("_shape", shape)
-    shape_ok = F.when(F.col("endpoint") == "repos", F.col("_shape") == "array") \
-        .when(F.col("endpoint") == "catalog", F.col("_shape") == "records").otherwise(F.lit(True))
-    reason = (
+def problem(shape: Column) -> Column:
+    """Why a response can't be used, given the shape of its body; NULL if it can."""
+    fits = F.when(F.col("endpoint") == "repos", shape == "array").when(F.col("endpoint") == "catalog", shape == "records")
+    return (
         F.when(F.col("status") != 200, F.lit("status"))
-        .when(F.col("_shape").isNull(), F.lit("unparsable"))
-        .when(~shape_ok, F.lit("shape"))
+        .when(shape.isNull(), F.lit("unparsable"))
+        .when(~F.coalesce(fits, F.lit(True)), F.lit("shape"))
     )
-    return responses.select("response_id", "endpoint", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def response_problems(responses: DataFrame) -> DataFrame:
+    """Each unusable response with its first failing reason."""
+    checked = responses.withColumn("_shape", json_shape(F.when(F.col("status") == 200, F.col("body"))))
+    return checked.select("response_id", "endpoint", problem(F.col("_shape")).alias("reason")).where(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------- jobs
 
 
+def fetch_status(responses: DataFrame, listed: DataFrame) -> DataFrame:
+    """(login, complete, next_page, n_failed) of every login in ``listed`` or among the 'repos' responses.
+
+    A login is complete once every page up to an empty one is fetched;
+    otherwise ``next_page`` is the lowest page still to request. Of several
+    usable fetches of a page the latest counts. Responses are checked once
+    and reduced to one row per login and page.
+    """
+    checked = responses.where((F.col("endpoint") == "repos") & F.col("login").isNotNull()).withColumn(
+        "_shape", json_shape(F.when(F.col("status") == 200, F.col("body")))).withColumn("_problem", problem(F.col("_shape")))
+    path = fresh_path(responses.sparkSession, "fetched-pages")
+    good = F.col("_problem").isNull()
+    checked.groupBy("login", "page").agg(
+        F.max_by(F.when(good, F.json_array_length("body") == 0), F.when(good, F.struct("fetched_at", "response_id"))).alias("empty"),
+        F.count("_problem").alias("failed")).write.parquet(path)
+    pages = responses.sparkSession.read.parquet(path)
+
+    fetched = pages.where(F.col("empty").isNotNull()).select("login", "page")
+    logins = listed.select("login").where("login IS NOT NULL").unionByName(pages.select("login")).distinct()
+    gaps = first_gap(fetched.unionByName(logins.withColumn("page", F.lit(0))), "login", "page")
+    seen = pages.groupBy("login").agg(
+        F.min(F.when(F.col("empty") & (F.col("page") >= 1), F.col("page"))).alias("last"), F.sum("failed").alias("failed"))
+    complete = F.coalesce(F.col("last") < F.col("next"), F.lit(False))
+    return gaps.join(seen, "login", "left").select(
+        "login", complete.alias("complete"), F.when(~complete, F.col("next").cast("int")).alias("next_page"),
+        F.coalesce("failed", F.lit(0)).cast("long").alias("n_failed"))
+
+
+def contributor_fetch_status(spark: SparkSession, root: str) -> DataFrame:
+    """Which contributors' repository lists are completely fetched, and the page to request next for the others."""
+    return fetch_status(api_responses(spark, root), listed_logins(spark, root))
+
+
 def contributor_repositories(spark: SparkSession, root: str) -> DataFrame:
     """All repositories of every contributor, pages concatenated up to the first empty one."""
     return repositories(api_responses(spark, root))
@@ -173,7 +209,7 @@ def write_failed_responses(spark: SparkSession, root: str, out_path: str) -> Non
 _REPO_PAGES_SQL = f"""
 WITH latest AS (
   SELECT login, page, arg_max(body, (fetched_at, response_id)) AS body
-  FROM api_responses WHERE endpoint = 'repos' AND status = 200 AND login IS NOT NULL GROUP BY login, page),
+  FROM api_responses WHERE endpoint = 'repos' AND status = 200 AND login IS NOT NULL AND page >= 1 GROUP BY login, page),
 parsed AS (SELECT login, page, TRY_CAST(body AS JSON) AS j FROM latest),
 typed AS (SELECT login, page, from_json(j, '[{{"id":"BIGINT","name":"VARCHAR","fork":"BOOLEAN","stargazers_count":"BIGINT","language":"VARCHAR"}}]') AS repos
           FROM parsed WHERE json_type(j) = 'ARRAY'),

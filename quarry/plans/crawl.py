@@ -16,7 +16,7 @@ from quarry.functions.text import UNICODE_SPACE_CLASS
 from quarry.functions.times import utc_minute_label
 from quarry.operators.keyed import KeyedTable, latest_per_key
 from quarry.session import fresh_path, table
-from quarry.sources.html import first_match_text, Selector, count_elements, extract_elements
+from quarry.sources.html import Selector, count_elements, extract_elements, first_match_text, match_text, texts_per_page
 
 # Site prefixes and page kinds of the stored crawl.
 CARD_SITE = "https://sortir.example.test"
@@ -137,10 +137,12 @@ def article_share_history(spark: SparkSession, root: str) -> DataFrame:
     articles = ok_pages(crawl_pages(spark, root)).where(F.col("url").startswith(ARTICLE_PREFIX))
     counted = first_match_text(articles, SHARE_COUNT, carry=["url", "fetched_at"]).withColumn("shares", share_count("text"))
     fetches = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    exact = F.col("shares").cast("decimal(24,6)")
+    # Shown numbers have six decimals at most; 32 digits before them are more than a double keeps apart.
+    exact = F.col("shares").try_cast("decimal(38,6)")
+    change = F.coalesce((exact - F.lag(exact).over(fetches)).cast("double"), F.col("shares") - F.lag("shares").over(fetches))
     return counted.select(
         "page_id", "url", F.row_number().over(fetches).cast("bigint").alias("fetch_no"), "fetched_at", "shares",
-        (exact - F.lag(exact).over(fetches)).cast("double").alias("change"))
+        change.alias("change"))
 
 
 def topic_popularity(spark: SparkSession, root: str) -> DataFrame:
@@ -168,32 +170,55 @@ def topic_popularity(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("total_shares", F.lit(0.0)).alias("total_shares"))
 
 
-def _quote_fields(pages: DataFrame, carry) -> DataFrame:
-    """One row per quote page: the five cells, price and change, as stripped text."""
-    found = extract_elements(pages, [DATA_CELL, PRICE, RISE, FALL], carry=carry)
-    sel, ordinal, text = F.col("selector"), F.col("ordinal"), strip_blank("text")
-    aggs = [F.max(F.when((sel == "cell") & (ordinal == i), text)).alias(name) for name, i in QUOTE_CELLS.items()]
-    aggs += [
-        F.max(F.when(sel == "price", text)).alias("price"),
-        F.count(F.when(sel == "pos", True)).alias("n_pos"),
-        F.max(F.when((sel == "pos") & (ordinal == 1), text)).alias("pos2"),
-        F.max(F.when((sel == "neg") & (ordinal == 1), text)).alias("neg2"),
-    ]
-    fields = found.groupBy("page_id").agg(*aggs)
+def quote_fields(pages: DataFrame) -> DataFrame:
+    """(page_id, ticker, fetched_at, five indicators, price, change) of every quote page, as stripped text.
+
+    Only successful fetches of quote pages count. A page without some field
+    has NULL there. Works on streams, as every page is parsed to one row.
+    """
+    quotes = ok_pages(pages).where(F.col("url").startswith(QUOTE_PREFIX))
+    found = texts_per_page(quotes, [DATA_CELL, PRICE, RISE, FALL], carry=["url", "fetched_at"])
     # The second rise if the page shows any rise at all, else the second fall.
-    change = F.when(F.col("n_pos") > 0, F.col("pos2")).otherwise(F.col("neg2"))
-    return pages.select("page_id", *carry).join(fields, "page_id", "left").withColumn("change", change)
+    change = F.when(F.exists("found", lambda m: m["selector"] == RISE.name), match_text(RISE.name, 1)).otherwise(
+        match_text(FALL.name, 1))
+    return found.select(
+        "page_id", url_param("url", "symbol").alias("ticker"), "fetched_at",
+        *[strip_blank(match_text(DATA_CELL.name, i)).alias(name) for name, i in QUOTE_CELLS.items()],
+        strip_blank(match_text(PRICE.name, 0)).alias("price"), strip_blank(change).alias("change"))
 
 
 def financial_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per quote page: five indicators, price, change and snapshot time, as text."""
-    quotes = ok_pages(crawl_pages(spark, root)).where(F.col("url").startswith(QUOTE_PREFIX)) \
-        .select("page_id", "html", "url", "fetched_at")
-    fields = _quote_fields(quotes, ["url", "fetched_at"])
-    return fields.select(
-        "page_id", url_param("url", "symbol").alias("ticker"), *QUOTE_CELLS.keys(), "price",
-        F.col("change"), utc_minute_label("fetched_at").alias("snapshot_time"),
-    )
+    return quote_fields(crawl_pages(spark, root)).select(
+        "page_id", "ticker", *QUOTE_CELLS, "price", "change", utc_minute_label("fetched_at").alias("snapshot_time"))
+
+
+def frontier(pages: DataFrame) -> DataFrame:
+    """(url, n_links, n_pages, last_status): pages that current pages link to but that have no current page.
+
+    The current page of a URL is its latest successful fetch. Result links on
+    search pages and card links on any page count. ``last_status`` is that of
+    the URL's latest fetch, NULL if it was never requested.
+    """
+    current = latest_fetch(ok_pages(pages).select("url", "fetched_at", "page_id", "html"))
+    found = extract_elements(current, [RESULT_LINK, CARD], carry=["url"])
+    result = F.when((F.col("selector") == RESULT_LINK.name) & F.col("url").startswith(SEARCH_PREFIX),
+                    F.concat(F.lit(NEWS_SITE), F.col("attr")))
+    card = F.when((F.col("selector") == CARD.name) & F.col("has_child"), F.concat(F.lit(CARD_SITE), F.col("child_attr")))
+    links = found.select("page_id", F.coalesce(result, card).alias("url")).where("url IS NOT NULL")
+    # Counted per page first, so a URL that most pages link to is reduced before it meets in one place.
+    counted = links.groupBy("url", "page_id").agg(F.count(F.lit(1)).alias("n")).groupBy("url").agg(
+        F.sum("n").alias("n_links"), F.count(F.lit(1)).alias("n_pages"))
+    requested = pages.groupBy("url").agg(
+        F.max_by("status", F.struct("fetched_at", "page_id")).alias("last_status"),
+        F.max((F.col("status") == 200) & F.col("html").isNotNull() & (F.col("html") != "")).alias("_current"))
+    return counted.join(requested, "url", "left").where(~F.coalesce("_current", F.lit(False))).select(
+        "url", "n_links", "n_pages", "last_status")
+
+
+def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """Linked article and district pages that the crawl has not yet fetched successfully."""
+    return frontier(crawl_pages(spark, root))
 
 
 def latest_quote_per_ticker(spark: SparkSession, root: str) -> DataFrame:
@@ -218,15 +243,22 @@ def ranking_logins(spark: SparkSession, root: str, n: int = TOP_CONTRIBUTORS) ->
     return rows.select("page_id", F.col("child_text").alias("login")).distinct()
 
 
+def listed_logins(spark: SparkSession, root: str) -> DataFrame:
+    """(login): first anchor text of every ranking row after the header, to the page's end."""
+    pages = ok_pages(crawl_pages(spark, root)).where(F.col("url").startswith(RANKING_PREFIX)).select("page_id", "html")
+    rows = extract_elements(pages, [RANK_ROW]).where(F.col("has_child") & (F.col("ordinal") >= RANK_START))
+    return rows.select(F.col("child_text").alias("login")).distinct()
+
+
 def page_store(spark: SparkSession, path: str) -> KeyedTable:
     """Store of the latest successful fetch per URL (fetched_at, then page_id)."""
     return KeyedTable(spark, path, "url", [F.col("fetched_at"), F.col("page_id")])
 
 
-def merge_crawl_batch(store: KeyedTable, batch: DataFrame) -> int:
+def merge_crawl_batch(store: KeyedTable, batch: DataFrame) -> None:
     """Merge a crawl batch into the store: only status 200 rows count."""
     ok = batch.where(F.col("status") == 200).select("url", "page_id", "fetched_at", "html")
-    return store.merge(ok)
+    store.merge(ok)
 
 
 def page_store_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.casts import plain_decimal
@@ -120,6 +120,38 @@ def territory_comparison(spark: SparkSession, root: str) -> DataFrame:
     return territory_table(table(spark, root, "workbook_rows"))
 
 
+MEASURE_OUTPUT = ["excess_fees", "children", "age_65_plus", "age_80_plus"]
+
+
+def pair_correlations(rows: DataFrame, first: list[str], second: list[str], names: tuple[str, str]) -> DataFrame:
+    """Pearson correlation of every column in ``first`` with every one in ``second``, one row per pair.
+
+    Returns the two column names, n and correlation. A row counts for a pair
+    if both its values are there. The correlation is NULL below two such rows
+    or where a column has one value in all of them. All pairs come from one
+    pass over ``rows`` and are listed even if the table is empty.
+    """
+    def pairs(x, y) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(a).alias(names[0]), F.lit(b).alias(names[1]), x(a).alias("x"), y(b).alias("y"))
+                                  for a in first for b in second]))
+
+    def value(name: str) -> Column:
+        return F.col(name).cast("double")
+
+    none = rows.sparkSession.range(1).select(pairs(*[lambda name: F.lit(None).cast("double")] * 2))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return rows.select(pairs(value, value)).unionByName(none).groupBy(*names).agg(
+        F.count(F.when(both, True)).alias("n"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(x, y)))).alias("correlation"))
+
+
+def territory_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of doctor density with excess fees and child and elderly population, per specialty."""
+    return pair_correlations(territory_comparison(spark, root), DENSITY_OUTPUT, MEASURE_OUTPUT, ("density", "measure"))
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 
@@ -166,3 +198,9 @@ SELECT coalesce(d.code, f.code, p.code) AS code, {", ".join(f"d.{c}" for c in DE
        f.excess_fees, p.children, p.age_65_plus, p.age_80_plus
 FROM d FULL JOIN f ON d.code = f.code FULL JOIN p ON coalesce(d.code, f.code) = p.code
 """
+
+TERRITORY_CORRELATIONS_SQL = " UNION ALL ".join(f"""
+SELECT '{d}' AS density, '{m}' AS measure, count(*) FILTER ({d} IS NOT NULL AND {m} IS NOT NULL) AS n,
+       CASE WHEN min({d}) FILTER ({m} IS NOT NULL) < max({d}) FILTER ({m} IS NOT NULL)
+             AND min({m}) FILTER ({d} IS NOT NULL) < max({m}) FILTER ({d} IS NOT NULL) THEN corr({d}, {m}) END AS correlation
+FROM ({TERRITORY_COMPARISON_SQL})""" for d in DENSITY_OUTPUT for m in MEASURE_OUTPUT)

@@ -98,7 +98,7 @@ def load_or_fit(spark: SparkSession, path: str, load, fit):
         pass
     model = fit()
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    model.write().save(staging)
+    model.save(staging)
     jvm = spark.sparkContext._jvm
     src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(path)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -19,6 +19,18 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("file_name"), "value")
 
 
+def scan_sample_files(spark: SparkSession, path: str, id_pattern: str, id_name: str = "sample_id") -> DataFrame:
+    """Lines of text files that hold one sample each: (sample id, line), all in one scan.
+
+    The id stands only in a file's path: it is the first group of the regular
+    expression ``id_pattern``. Files whose path gives no whole number have a
+    NULL id.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    sample = F.regexp_extract(F.col("_metadata.file_path"), id_pattern, 1).try_cast("long")
+    return lines.select(sample.alias(id_name), F.col("value").alias("line"))
+
+
 # Marker for NULL in CSV written by this library, so that NULL and the empty
 # string survive a round trip.
 CSV_NULL = "\\N"
@@ -59,9 +71,24 @@ def scan_csv_strings(spark: SparkSession, path: str, columns: Sequence[str] | No
     return reader.csv(path)
 
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Header CSV with a declared schema; rows that do not fit become NULLs."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+def scan_csv_typed(spark: SparkSession, path: str, schema: StructType | None = None,
+                   rejected: str | None = None) -> DataFrame:
+    """Header CSV with typed columns.
+
+    Without ``schema`` the types are inferred in an extra pass over all rows,
+    so a column with a single odd value becomes text. With ``schema`` a value
+    that does not fit reads as NULL, and a header that does not match the
+    schema is an error. ``rejected`` names a further column that holds the raw
+    line of every row with a value or a number of fields that does not fit,
+    and NULL for the others.
+    """
+    reader = spark.read.option("header", True)
+    if schema is None:
+        schema = reader.option("inferSchema", True).csv(path).schema
+    if rejected is not None:
+        schema = StructType([*schema.fields, StructField(rejected, StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", rejected)
+    return reader.option("inferSchema", False).option("enforceSchema", False).schema(schema).csv(path)
 
 
 def scan_headerless_csv(spark: SparkSession, path: str, names: Sequence[str],

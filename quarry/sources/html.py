@@ -24,7 +24,10 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarry.operators.partitioning import spread
 
 # Elements that never have content.
 VOID_TAGS = frozenset(
@@ -315,6 +318,38 @@ def first_match_text(pages: DataFrame, selector: Selector, carry: Sequence[str]
     return pages.select("page_id", "html", *carry).mapInPandas(run, schema)
 
 
+def _page_partition(batches: Iterator[pd.DataFrame], selectors, carry) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        found = [[{"selector": s, "ordinal": n, "text": text} for s, n, text, *_ in parse_page(html, selectors)] if html else []
+                 for html in pdf["html"].tolist()]
+        yield pd.DataFrame({"page_id": pdf["page_id"].tolist(), "found": found, **{c: pdf[c].to_numpy() for c in carry}})
+
+
+def texts_per_page(pages: DataFrame, selectors: Sequence[Selector], carry: Sequence[str] = ()) -> DataFrame:
+    """(page_id, found, carry...): all matches of every page in one row, for :func:`match_text`.
+
+    Pages without a match keep their row, so several fields of a page need
+    no grouping and no join back, and streams can be read the same way.
+    """
+    selectors, carry = tuple(selectors), tuple(carry)
+    fields = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
+    schema = "page_id long, found array<struct<selector: string, ordinal: int, text: string>>" \
+        + "".join(f", {c} {fields[c]}" for c in carry)
+
+    def run(batches):
+        return _page_partition(batches, selectors, carry)
+
+    return _spread(pages.select("page_id", "html", *carry)).mapInPandas(run, schema)
+
+
+def match_text(selector: str, ordinal: int) -> Column:
+    """Text of one match in the ``found`` column, NULL if the page lacks it."""
+    wanted = F.filter("found", lambda m: (m["selector"] == selector) & (m["ordinal"] == ordinal))
+    return F.get(wanted, F.lit(0))["text"]
+
+
 def extract_elements(pages: DataFrame, selectors: Sequence[Selector], carry: Sequence[str] = ()) -> DataFrame:
     """One row per selector match of every page, plus ``carry`` columns copied from the page.
 
@@ -343,15 +378,8 @@ def count_elements(pages: DataFrame, selector: Selector) -> DataFrame:
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """At least one partition per core for the parse, unless already so.
-
-    Large crawls arrive in many partitions and are left as they are; a small
-    table stored as one file would otherwise be parsed by a single task.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores)
+    """Pages spread over the tasks that parse them; a stream keeps the parts that it arrives in."""
+    return pages if pages.isStreaming else spread(pages, "page_id")
 
 
 def _ship_by_value() -> None:

@@ -19,7 +19,7 @@ from quarry.functions.scraped import share_count
 from quarry.functions.text import whitespace_tokens
 from quarry.operators.keyed import KeyedTable
 from quarry.plans import campaigns as cp
-from quarry.plans.crawl import ARTICLE_PREFIX, SHARE_COUNT
+from quarry.plans.crawl import ARTICLE_PREFIX, QUOTE_CELLS, SHARE_COUNT, quote_fields
 from quarry.session import file_system, fresh_path
 from quarry.sources.html import first_match_text
 
@@ -169,3 +169,20 @@ def streaming_article_shares(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_path(spark, "share-stream")
     run_article_shares(spark, table_stream(spark, root, "crawl_pages"), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select("page_id", "url", "fetched_at", "shares")
+
+
+# ------------------------------------------------ stock quote snapshots
+
+
+def run_quote_snapshots(spark: SparkSession, pages: DataFrame, out_path: str, checkpoint: str,
+                        available_now: bool = True):
+    """Append the fields of every stock quote page to a Parquet folder (exactly-once file sink)."""
+    writer = quote_fields(pages).writeStream.format("parquet").option("path", out_path).outputMode("append")
+    return _run(writer, checkpoint, available_now)
+
+
+def streaming_quote_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of stock quote pages, one row per fetch, extracted as crawled pages stream in."""
+    base = fresh_path(spark, "quote-stream")
+    run_quote_snapshots(spark, table_stream(spark, root, "crawl_pages"), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").select("page_id", "ticker", "fetched_at", *QUOTE_CELLS, "price", "change")

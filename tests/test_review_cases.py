@@ -2,6 +2,8 @@
 
 import pytest
 
+from concurrent.futures import ThreadPoolExecutor
+
 from quarry.functions.casts import lenient_int, plain_decimal
 from quarry.functions.stop_words import ENGLISH_STOP_WORDS
 from quarry.operators.keyed import KeyedTable
@@ -54,20 +56,18 @@ def test_html_is_read_as_browsers_do():
 def test_writers_of_one_table_lose_no_rows(spark, tmp_path):
     order = [F.col("n")]
     one, two = (KeyedTable(spark, str(tmp_path / "t"), "k", order) for _ in range(2))
-    one.merge(spark.createDataFrame([("a", 1)], "k string, n long"))
-    publish = two._publish
-
-    def late(rows, version):  # another writer gets in first, once
-        two._publish = publish
-        one.merge(spark.createDataFrame([("b", 1)], "k string, n long"))
-        return publish(rows, version)
-
-    two._publish = late
-    two.merge(spark.createDataFrame([("c", 1), ("a", 2)], "k string, n long"))
-    for n in range(4):
-        two.merge(spark.createDataFrame([("d", n)], "k string, n long"))
-    assert sorted(map(tuple, two.read().collect())) == [("a", 2), ("b", 1), ("c", 1), ("d", 3)]
-    assert len(two.versions()) == 2 + KeyedTable.KEPT
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "k string, n long")
+
+    one.merge(rows(("a", 1)))
+    with ThreadPoolExecutor() as writers:  # both write at once
+        list(writers.map(lambda job: job[0].merge(job[1]), [(one, rows(("b", 1), ("b", 0))), (two, rows(("c", 1), ("a", 2)))]))
+    for n in (0, 3, 1, 3):
+        two.merge(rows(("d", n)))
+    want = [("a", 2), ("b", 1), ("c", 1), ("d", 3)]
+    assert sorted(map(tuple, two.read().collect())) == want
+    assert sorted(map(tuple, one.compact(str(tmp_path / "small")).read().collect())) == want
 
 
 def test_streams_read_tables_of_part_files(spark, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import campaigns as cp
+from quarry.plans import crawl
 from quarry.plans import text_lines as tl
 from quarry.plans import traces as tr
 from quarry.session import fresh_path
@@ -47,7 +48,7 @@ def test_campaign_upsert_batches_and_restart(spark, sf001):
     staged = _stage(spark, folder, dirs, 4)
     sj.run_campaign_upsert(spark, sj.table_stream(spark, staged, "campaigns", max_files=1), f"{base}/t", f"{base}/c")
     table = cp.campaign_table(spark, f"{base}/t")
-    assert table.versions()[-1] == 4
+    assert len(glob.glob(f"{base}/t/batch-*")) == 4
     got = rows_of(table.read().select(*cp.CLEAN_COLUMNS).toPandas())
     assert got == rows_of(cp.latest_campaign_state(spark, sf001).toPandas())
 
@@ -93,3 +94,15 @@ def test_article_share_stream(spark, sf001):
     articles = pages.where((F.col("status") == 200) & (F.col("html") != "")
                            & F.col("url").startswith("https://actu.example.test/articles/")).count()
     assert got.count() == articles
+
+
+def test_quote_stream_equals_batch_after_a_restart(spark, sf001):
+    folder, dirs = _split_files(spark, sf001, "crawl_pages", 3, seed=2)
+    base = fresh_path(spark, "test-quote-stream")
+    for upto in (1, 3, 3):
+        staged = _stage(spark, folder, dirs, upto)
+        sj.run_quote_snapshots(spark, sj.table_stream(spark, staged, "crawl_pages", max_files=1), f"{base}/out", f"{base}/c")
+    got = spark.read.parquet(f"{base}/out")
+    want = crawl.quote_fields(crawl.crawl_pages(spark, sf001))
+    assert got.columns == want.columns == sj.streaming_quote_snapshots(spark, sf001).columns
+    assert rows_of(got.toPandas()) == rows_of(want.toPandas()) and got.count() > 0
