@@ -30,6 +30,7 @@ from quarry.session import table
 # Terms are runs of ASCII letters and characters beyond ASCII; only A-Z change to lower case.
 TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 ENTRIES_HELD = 500_000
+ROWS_COMPARED = 256
 
 SOURCE_DIVERGENCE_SQL = r"""
 WITH docs AS (
@@ -100,33 +101,38 @@ def term_counts(docs: DataFrame) -> DataFrame:
 def _skyband(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The rows of one source that fewer than ``k`` others dominate."""
     rows = rows.sort_values(["n", "lang_n", "term"], ascending=[False, True, True], ignore_index=True)
-    lang_n, name = rows["lang_n"].to_numpy(), rows["term"].rank(method="first").to_numpy()
-    kept = np.empty(len(rows), np.int64)
-    size = 0
-    for i in range(len(rows)):
-        # All that dominate row i come before it, and k of them are kept if there are k at all.
-        before = kept[:size]
-        if size < k or np.count_nonzero((lang_n[before] <= lang_n[i]) & (name[before] < name[i])) < k:
-            kept[size] = i
-            size += 1
-    return rows.iloc[kept[:size]]
+    lang_n, name = rows["lang_n"].to_numpy(), rows["term"].rank(method="first").to_numpy(np.int32)
+    kept = np.empty(0, np.int64)
+    for at in range(0, len(rows), ROWS_COMPARED):
+        # All that dominate a row come before it, and k of them are kept if there are k at all.
+        block = np.arange(at, min(at + ROWS_COMPARED, len(rows)))
+        rivals = np.concatenate((kept, block))
+        beats = (lang_n[rivals] <= lang_n[block, None]) & (name[rivals] < name[block, None]) & (rivals < block[:, None])
+        kept = np.concatenate((kept, block[np.count_nonzero(beats, axis=1) < k]))
+    return rows.iloc[kept]
 
 
 def skyband(counts: DataFrame, k: int) -> DataFrame:
     """Terms (lang, source, term, n, lang_n) that may be among a source's ``k`` most overused ones.
 
     Partitions are thinned where they lie, then again per source. Both steps
-    hold one batch and the terms kept so far.
+    hold the terms kept so far and about as many new ones.
     """
 
+    def thinned(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(parts, ignore_index=True)
+        return pd.concat([_skyband(part, k) for _, part in rows.groupby(["lang", "source"])], ignore_index=True)
+
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held, new = [], []
         for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            held = pd.concat([_skyband(part, k) for _, part in rows.groupby(["lang", "source"])], ignore_index=True) \
-                if len(rows) else None
-        if held is not None:
-            yield held
+            if len(batch):
+                new.append(batch)
+            # Waiting for as many new rows as are kept compares each row a few times at most.
+            if sum(map(len, new)) > max(ENTRIES_HELD, sum(map(len, held))):
+                held, new = [thinned(held + new)], []
+        if held or new:
+            yield thinned(held + new)
 
     columns = counts.select("lang", "source", "term", "n", "lang_n")
     local = columns.mapInPandas(thin, columns.schema)
