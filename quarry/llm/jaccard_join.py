@@ -41,6 +41,9 @@ from quarry.session import table
 COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 14
 MOST_MATCHES = 8
+# Bits that mark documents to verify: 8 MB as well.
+NODE_BITS = 26
+SLOTS_PER_BLOCK = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -133,6 +136,38 @@ def shingle_sets(docs: DataFrame, shingle_words: int, min_percent: int) -> DataF
     return docs.select(F.col("doc_id").cast("long"), describe("text").alias("set")).select("doc_id", "set.*")
 
 
+def rows_of_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``rows`` whose node is listed in ``nodes``, moving few others between tasks.
+
+    Nodes set bits in a table of fixed size, and rows without their bit are
+    dropped where they lie. The join that follows removes the few that share
+    a bit with a listed node.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64("node"), 64 - NODE_BITS)
+    schema = "block long, bits binary"
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, slots in batch["slot"].groupby(batch["slot"] // SLOTS_PER_BLOCK):
+                blocks.setdefault(block, np.zeros(SLOTS_PER_BLOCK, bool))[slots.to_numpy() % SLOTS_PER_BLOCK] = True
+        for block, marks in blocks.items():
+            yield pd.DataFrame({"block": [block], "bits": [np.packbits(marks).tobytes()]})
+
+    slots = nodes.select(slot.alias("slot")).repartition(F.floor(F.col("slot") / SLOTS_PER_BLOCK))
+    bits = np.zeros((2 ** NODE_BITS // SLOTS_PER_BLOCK, SLOTS_PER_BLOCK // 8), np.uint8)
+    for row in slots.mapInPandas(mark, schema).collect():
+        bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    @F.pandas_udf("boolean")
+    def listed(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+
+    return rows.where(F.col("node").isNotNull()).where(listed(slot)).join(nodes, "node")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose whole sets are similar enough."""
 
@@ -142,8 +177,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent
             yield pd.DataFrame({"node": batch["node"], "hashes": sets})
 
     pairs = keep(pairs, "similar-candidates")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(named, "node")
+    named = keep(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidate-nodes")
+    texts = rows_of_nodes(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), named)
     sets = keep(texts.mapInPandas(run, "node long, hashes array<long>"), "candidate-sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
@@ -162,33 +197,34 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, min_percent: int
     give repeated results; an empty table gives an empty one.
     """
     sets = keep(shingle_sets(docs, shingle_words, min_percent), "shingle-sets")
-    nodes = keep(sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"),
-                 "shingle-nodes")
-    prefixes = sets.select("same", F.col("doc_id").alias("node"), "n_shingles", "prefix", "matches").join(
-        nodes, ["same", "node"]).dropDuplicates(["same"])
-    postings = keep(prefixes.select("node", "n_shingles", "matches", F.explode("prefix").alias("shingle")), "postings")
-    fits = (100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b"))
-
-    ends = postings.groupBy("shingle").agg(
-        F.min(F.struct("node", "n_shingles")).alias("low"), F.max(F.struct("node", "n_shingles")).alias("high")
-    ).where("low.node < high.node")
-    hubs = postings.join(keep(ends, "shared-shingles"), "shingle").select(
-        "node", F.col("n_shingles").alias("n_a"), F.explode(F.array("low", "high")).alias("hub"))
-    first = hubs.select("n_a", F.col("hub.n_shingles").alias("n_b"), F.least("node", "hub.node").alias("a"),
-                        F.greatest("node", "hub.node").alias("b")).where(fits & (F.col("a") < F.col("b"))).select("a", "b").distinct()
-    links = keep(_verified(first, docs, shingle_words, min_percent), "first-links")
-
-    grouped = keep(postings.join(component_labels(links).withColumnRenamed("component", "group"), "node", "left").select(
-        "shingle", "node", "n_shingles", "matches", F.coalesce("group", "node").alias("group")), "grouped-postings")
-    open_ = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rows = keep(grouped.join(open_.select("shingle"), "shingle"), "open-postings")
-    a, b = (rows.select("shingle", *[F.col(c).alias(f"{c[0]}_{side}") for c in ("node", "matches", "group")],
-                        F.col("n_shingles").alias(f"size_{side}")) for side in "ab")
-    near = (F.col("g_a") < F.col("g_b")) & (
-        100 * F.least("size_a", "size_b") >= min_percent * F.greatest("size_a", "size_b"))
-    met = a.join(b, "shingle").where(near).groupBy(F.col("n_a").alias("a"), F.col("n_b").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.first(F.least("m_a", "m_b")).alias("needed"))
-    more = _verified(met.where("shared >= needed").select("a", "b"), docs, shingle_words, min_percent)
+    nodes = keep(sets.where("n_shingles > 0").groupBy("same").agg(
+        F.min("doc_id").alias("node"), F.min_by(F.struct("n_shingles", "matches", "prefix"), "doc_id").alias("set"),
+    ).where("node IS NOT NULL").select("same", "node", "set.*"), "shingle-nodes")
+    postings = nodes.select("node", F.explode("prefix").alias("shingle"))
+    ends = postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = keep(postings.join(keep(ends, "shared-shingles"), "shingle"), "shared-postings")
+    sizes = nodes.select("node", F.col("n_shingles").alias("size"), "matches")
+
+    def fitting(pairs: DataFrame) -> DataFrame:
+        """Pairs (a, b) with both sizes and required matches, whose sizes alone don't rule them out."""
+        for side in "ab":
+            pairs = pairs.join(sizes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                                            F.col("matches").alias(f"matches_{side}")), side)
+        return pairs.where(100 * F.least("size_a", "size_b") >= min_percent * F.greatest("size_a", "size_b"))
+
+    hubs = shared.select("node", F.explode(F.array("low", "high")).alias("hub")).where("node != hub")
+    first = fitting(hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+    links = keep(_verified(first.select("a", "b"), docs, shingle_words, min_percent), "first-links")
+
+    grouped = keep(shared.select("shingle", "node").join(component_labels(links), "node", "left").select(
+        "shingle", "node", F.coalesce("component", "node").alias("group")), "grouped-postings")
+    apart = keep(grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                 .where("low < high").select("shingle"), "open-shingles")
+    rows = keep(grouped.join(apart, "shingle"), "open-postings")
+    a, b = (rows.select("shingle", F.col("node").alias(side), F.col("group").alias(f"group_{side}")) for side in "ab")
+    met = a.join(b, "shingle").where("group_a < group_b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    second = fitting(met).where(F.col("common") >= F.least("matches_a", "matches_b"))
+    more = _verified(second.select("a", "b"), docs, shingle_words, min_percent)
 
     labels = component_labels(links.unionByName(keep(more, "more-links")))
     named = keep(nodes.join(labels, "node", "left").select("same", F.coalesce("component", "node").alias("component_id")),
