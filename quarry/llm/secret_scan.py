@@ -45,7 +45,8 @@ BASE_RULES = [
 RULES = [
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("url_password", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@"),
+    # A scheme starts where its run of characters does and is never retried, so long unbroken texts take linear time.
+    Rule("url_password", r"(?<![a-z0-9+.-])[a-z][a-z0-9+.-]*+://[^\s/:@]+:[^\s/:@]+@", version=2),
 ]
 
 
