@@ -139,12 +139,12 @@ def _searcher(most: int, breadth: int):
         return np.column_stack([scaled, last]).astype(np.float32)
 
     def answers(graph: SmallWorld, vectors: np.ndarray, copies: list, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found, least = [], np.array([c[0] for c in copies], np.int64)
         for query_id, own, vector in zip(queries["query_id"], queries["vector"], unit(queries["vector"], fill=False)):
             nodes = graph.search(vector, breadth)
             scores = vectors[nodes] @ np.asarray(own, float)
             rows = []
-            for i in np.argsort(-scores, kind="stable")[:most + 1].tolist():
+            for i in np.lexsort((least[nodes], -scores))[:most + 1].tolist():
                 rows += [(-scores[i], int(c)) for c in copies[nodes[i]] if c != query_id]
             rows.sort()
             found += [(query_id, i, -s) for s, i in rows[:most]]
@@ -207,7 +207,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20, breadth: int
     served = asked.select(numbers(shards).alias("shard"), F.pmod(F.xxhash64("vec_id"), F.lit(replicas)).cast("int").alias("replica"),
                           F.col("vec_id").alias("query_id"), "vector", F.lit(None).cast("array<long>").alias("copies"))
     dealt = stored.unionByName(served).repartition(shards * replicas, "shard", "replica").sortWithinPartitions(
-        "shard", "replica", F.col("query_id").asc_nulls_first())
+        "shard", "replica", F.col("query_id").asc_nulls_first(), F.get("copies", F.lit(0)))
     found = dealt.mapInPandas(_searcher(most, breadth), "query_id long, vec_id long, score double")
     best = top_k_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], most)
     return best.select("query_id", "rank", "vec_id", "score")

@@ -107,3 +107,12 @@ def test_unusable_vectors_take_no_part(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest(table, table).orderBy("query_id").collect()] == [(0, 1, 1, 0.5), (1, 1, 0, 0.5)]
     assert nearest(table.where("vec_id = 2"), table).count() == 0
+
+
+def test_equally_near_vectors_come_by_id(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [1.0, float(x), float(y)], "extra") for i, (x, y) in enumerate(rng.normal(size=(80, 2)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, rank string").repartition(6)
+    query = spark.createDataFrame([(0, [2.0, 0.0, 0.0])], "vec_id long, embedding array<float>")
+    found = nearest(vectors, query).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(i, i, 2.0) for i in range(1, 21)]
