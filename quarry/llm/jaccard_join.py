@@ -8,9 +8,9 @@ matches (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012):
   share ``least`` shingles, so the first ``size - least + m`` of each hold at
   least ``m`` of the shared ones.
 * Every document picks its own ``m``: a longer prefix means more rows to join,
-  but pairs that share fewer than ``m`` of its shingles need no verification.
-  The choice weighs both by how often the prefix's shingles occur. Two
-  documents must share the smaller of their two ``m``.
+  but fewer pairs that need verification. The choice weighs both by how often
+  the prefix's shingles occur. How many shingles the prefixes of two documents
+  must share follows from both sizes and both ``m`` (see ``_needed``).
 * How often a shingle occurs comes from a table of counters over all
   documents. Shingles may share a counter: that makes the order less sharp,
   but it stays one order for all, which is all that exactness needs.
@@ -30,7 +30,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import keep
@@ -136,6 +136,17 @@ def shingle_sets(docs: DataFrame, shingle_words: int, min_percent: int) -> DataF
     return docs.select(F.col("doc_id").cast("long"), describe("text").alias("set")).select("doc_id", "set.*")
 
 
+def _needed(min_percent: int) -> Column:
+    """How many prefix shingles two linked documents a and b share at least.
+
+    They share ``both`` shingles in all or more, so at most ``size - both`` of
+    a document's prefix are missing in the other one. For the document whose
+    prefix ends first, the others all lie in the other's prefix too.
+    """
+    both = F.expr(f"({min_percent} * (size_a + size_b) + {99 + min_percent}) div {100 + min_percent}")
+    return both + F.least(*[F.expr(f"matches_{s} - ({min_percent} * size_{s} + 99) div 100") for s in "ab"])
+
+
 def rows_of_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``rows`` whose node is listed in ``nodes``, moving few others between tasks.
 
@@ -203,17 +214,17 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, min_percent: int
     postings = nodes.select("node", F.explode("prefix").alias("shingle"))
     ends = postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = keep(postings.join(keep(ends, "shared-shingles"), "shingle"), "shared-postings")
-    sizes = nodes.select("node", F.col("n_shingles").alias("size"), "matches")
 
-    def fitting(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) with both sizes and required matches, whose sizes alone don't rule them out."""
+    def fitting(pairs: DataFrame, *columns: str) -> DataFrame:
+        """Pairs (a, b) with columns of both nodes, without those that their sizes alone rule out."""
         for side in "ab":
-            pairs = pairs.join(sizes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
-                                            F.col("matches").alias(f"matches_{side}")), side)
+            pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                            *[F.col(c).alias(f"{c}_{side}") for c in ("matches", *columns)]), side)
         return pairs.where(100 * F.least("size_a", "size_b") >= min_percent * F.greatest("size_a", "size_b"))
 
     hubs = shared.select("node", F.explode(F.array("low", "high")).alias("hub")).where("node != hub")
-    first = fitting(hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+    first = fitting(hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "prefix")
+    first = first.where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= _needed(min_percent))
     links = keep(_verified(first.select("a", "b"), docs, shingle_words, min_percent), "first-links")
 
     grouped = keep(shared.select("shingle", "node").join(component_labels(links), "node", "left").select(
@@ -223,7 +234,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, min_percent: int
     rows = keep(grouped.join(apart, "shingle"), "open-postings")
     a, b = (rows.select("shingle", F.col("node").alias(side), F.col("group").alias(f"group_{side}")) for side in "ab")
     met = a.join(b, "shingle").where("group_a < group_b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
-    second = fitting(met).where(F.col("common") >= F.least("matches_a", "matches_b"))
+    second = fitting(met).where(F.col("common") >= _needed(min_percent))
     more = _verified(second.select("a", "b"), docs, shingle_words, min_percent)
 
     labels = component_labels(links.unionByName(keep(more, "more-links")))
