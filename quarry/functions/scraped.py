@@ -5,16 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarry.functions.text import UNICODE_SPACE_CLASS
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_white_space(c) -> Column:
+    """Strip leading and trailing Unicode white space."""
+    return F.regexp_replace(_col(c), f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$", "")
+
+
 def strip_blank(c) -> Column:
     """Strip leading and trailing spaces, tabs and newlines in one pass."""
     return F.regexp_replace(_col(c), r"^[ \t\n]+|[ \t\n]+$", "")
 
 
+def last_field(c) -> Column:
+    """What follows the last tab, or all of a text without one."""
+    return F.substring_index(_col(c), "\t", -1)
+
+
+def shown_number(c) -> Column:
+    """A number as pages show it: '1,234.50' is 1234.5 and '4%' is 4.
+
+    White space around it and one final percent sign are ignored. Commas must
+    part groups of three digits. Anything else, such as '--', gives NULL.
+    """
+    s = F.regexp_replace(trim_white_space(c), r"%\z", "")
+    number = s.rlike(r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z")
+    return F.when(number, F.replace(s, F.lit(","), F.lit("")).try_cast("double"))
+
+
 def share_count(c) -> Column:
     """Scraped share counter text to a number.
 

@@ -29,6 +29,14 @@ def whitespace_tokens(c, lowercase: bool = False) -> Column:
     return F.filter(F.split(s, UNICODE_SPACE_RUN, -1), lambda t: t != F.lit(""))
 
 
+def bare_words(c) -> Column:
+    """Lowercase white-space tokens without punctuation and symbols at either end; tokens of nothing else are dropped."""
+    marks = r"[\p{P}\p{S}]"
+    stripped = F.transform(whitespace_tokens(c, lowercase=True),
+                           lambda t: F.regexp_replace(t, rf"^{marks}++|(?<!{marks}){marks}++\z", ""))
+    return F.filter(stripped, lambda t: t != F.lit(""))
+
+
 def jvm_space_tokens(c) -> Column:
     """Line split on single U+0020 spaces, dropping trailing empty tokens.
 

@@ -75,18 +75,22 @@ def campaign_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def prepare(current: DataFrame) -> DataFrame:
     """Training rows from current states: labelled projects with text and durations."""
-    labelled = current.where(F.col("final_status").isin(0, 1))
+    return with_inputs(current.where(F.col("final_status").isin(0, 1)))
+
+
+def with_inputs(current: DataFrame, *more: str) -> DataFrame:
+    """What the classifier reads of each project (text, durations, goal and codes), with its status and columns ``more``."""
     parts = F.array(F.trim("name"), F.trim("desc"), F.trim("keywords"))
     text = F.array_join(F.filter(parts, lambda p: p.isNotNull() & (p != F.lit(""))), " ")
     delta = F.col("launched_at").cast("long") - F.col("created_at").cast("long")
     # Hours rounded half-up to 3 decimals, in exact integer arithmetic.
     thousandths = F.signum(delta).cast("long") * F.expr("(abs(launched_at - cast(created_at AS BIGINT)) * 10 + 18) div 36")
-    return labelled.select(
+    return current.select(
         "project_id",
         text.alias("text"),
         (utc_day_from_epoch("deadline") - utc_day_from_epoch("launched_at")).cast("int").alias("days_campaign"),
         (thousandths.cast("double") / F.lit(1000.0)).alias("hours_prepa"),
-        "goal", "country2", "currency2", "final_status",
+        "goal", "country2", "currency2", "final_status", *more,
     )
 
 

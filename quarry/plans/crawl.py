@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.scraped import share_count, strip_blank, url_host, url_param
-from quarry.functions.text import UNICODE_SPACE_CLASS
+from quarry.functions.scraped import last_field, share_count, shown_number, strip_blank, trim_white_space, url_host, url_param
 from quarry.functions.times import utc_minute_label
 from quarry.operators.keyed import KeyedTable, latest_per_key
+from quarry.operators.relational import join_spread
 from quarry.session import fresh_path, table
 from quarry.sources.html import Selector, count_elements, extract_elements, first_match_text, match_text, texts_per_page
 
@@ -31,6 +31,8 @@ CARD = Selector("card", "div", "class", "exact", "bloc one-two interne",
                 child_tag="a", child_attr="href", child_keep_attr="href")
 OLD_PRICE = Selector("old_price", "span", "class", "token", "oldPrice")
 ADVERT = Selector("advert", "div", "class", "token", "adContainer", child_tag="span")
+ADVERT_MODEL = Selector("model", "div", "class", "token", "adContainer", child_tag="h2")
+ADVERT_YEAR = Selector("year", "div", "class", "token", "adContainer", child_tag="span", child_number=1)
 RANK_ROW = Selector("row", "tr", child_tag="a")
 LINK = Selector("link", "a", "href", "present")
 RESULT_LINK = Selector("result", "a", "class", "token", "c-article-flux__title", keep_attr="href")
@@ -61,8 +63,10 @@ def latest_fetch(pages: DataFrame, key: str = "url") -> DataFrame:
     return latest_per_key(pages, key, [F.col("fetched_at"), F.col("page_id")])
 
 
-def _unicode_trim(c: Column) -> Column:
-    return F.regexp_replace(c, f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$", "")
+def whole_price(text: Column) -> Column:
+    """All digits of a price text read as one integer; NULL without any."""
+    digits = F.regexp_replace(text, "[^0-9]", "")
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -86,12 +90,42 @@ def advert_prices(spark: SparkSession, root: str) -> DataFrame:
     """Price of every car advert, as trimmed text and as an integer of its digits."""
     pages = ok_pages(crawl_pages(spark, root)).select("page_id", "html")
     ads = extract_elements(pages, [ADVERT]).where("has_child")
-    price_text = _unicode_trim(F.col("child_text"))
-    digits = F.regexp_replace(price_text, "[^0-9]", "")
-    return ads.select(
-        "page_id", "ordinal", price_text.alias("price_text"),
-        F.when(digits != "", digits.try_cast("bigint")).alias("price"),
-    )
+    price_text = trim_white_space("child_text")
+    return ads.select("page_id", "ordinal", price_text.alias("price_text"), whole_price(price_text).alias("price"))
+
+
+def car_adverts(pages: DataFrame) -> DataFrame:
+    """(page_id, ordinal, model, year, price) of the car adverts on ``pages``; those without any span are left out."""
+    found = extract_elements(pages, [ADVERT, ADVERT_MODEL, ADVERT_YEAR], carry=["url"]).where("has_child")
+
+    def field(selector: Selector) -> Column:
+        return F.max(F.when(F.col("selector") == selector.name, F.col("child_text")))
+
+    adverts = found.groupBy("page_id", "url", "ordinal").agg(
+        field(ADVERT).alias("price"), trim_white_space(field(ADVERT_MODEL)).alias("model"),
+        trim_white_space(field(ADVERT_YEAR)).alias("year")).where("price IS NOT NULL")
+    return adverts.select(
+        "page_id", "ordinal", F.when(F.col("model") != "", F.col("model")).alias("model"),
+        F.when(F.col("year").rlike(r"^[0-9]{4}\z"), F.col("year").try_cast("int")).alias("year"), whole_price(F.col("price")).alias("price"))
+
+
+def car_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every current car advert beside the median price of its model and year; a negative difference is a cheap car.
+
+    Of a page fetched again only the latest fetch counts. The parsed adverts
+    are written once, as both the medians and the comparison read them.
+    """
+    pages = latest_fetch(ok_pages(crawl_pages(spark, root)).select("url", "fetched_at", "page_id", "html"))
+    path = fresh_path(spark, "car-adverts")
+    car_adverts(pages).withColumn("kind", F.when(F.col("model").isNotNull() & F.col("year").isNotNull(), F.struct("model", "year"))) \
+        .write.parquet(path)
+    adverts = spark.read.parquet(path)
+    known = adverts.where("kind IS NOT NULL")
+    usual = known.groupBy("kind").agg(F.count("price").alias("n_comparable"), F.median("price").alias("median_price"))
+    compared = join_spread(known, usual, "kind", "page_id").unionByName(
+        adverts.where("kind IS NULL").withColumn("n_comparable", F.lit(0).cast("long")), allowMissingColumns=True)
+    return compared.select("page_id", "ordinal", "model", "year", "price", "n_comparable", "median_price",
+                           (F.col("price") - F.col("median_price")).alias("difference"))
 
 
 def ranking_row_labels(spark: SparkSession, root: str, start: int = RANK_START, stop: int = RANK_STOP) -> DataFrame:
@@ -235,6 +269,19 @@ def latest_quote_per_ticker(spark: SparkSession, root: str) -> DataFrame:
     return per_ticker.join(prices, "ticker", "left").select("ticker", "n_snapshots", "fetched_at", "price")
 
 
+def dividend_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Latest price, institutional share and dividend yield of every ticker, and how far the yield exceeds its industry's and sector's."""
+    quotes = ok_pages(crawl_pages(spark, root)).where(F.col("url").startswith(QUOTE_PREFIX)) \
+        .select(url_param("url", "symbol").alias("ticker"), "fetched_at", "page_id", "html")
+    found = texts_per_page(latest_fetch(quotes, "ticker"), [DATA_CELL, PRICE], carry=["ticker", "fetched_at"])
+    numbers = {name: shown_number(match_text(DATA_CELL.name, i)) for name, i in QUOTE_CELLS.items() if name != "sales"}
+    # The price element can hold a label and a tab before the price.
+    shown = found.select("ticker", "fetched_at", shown_number(last_field(match_text(PRICE.name, 0))).alias("price"),
+                         *[number.alias(name) for name, number in numbers.items()])
+    return shown.select("*", (F.col("yield_company") - F.col("yield_industry")).alias("above_industry"),
+                        (F.col("yield_company") - F.col("yield_sector")).alias("above_sector"))
+
+
 def ranking_logins(spark: SparkSession, root: str, n: int = TOP_CONTRIBUTORS) -> DataFrame:
     """(page_id, login): first anchor text of ranking rows 1..n, rows without one skipped."""
     pages = ok_pages(crawl_pages(spark, root)).where(F.col("url").startswith(RANKING_PREFIX)).select("page_id", "html")

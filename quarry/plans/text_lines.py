@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import (
     UNICODE_SPACE_RUN,
+    bare_words,
     code_points,
     count_matching_ends as matching_ends_expr,
     first_tokens_contain,
@@ -26,7 +27,7 @@ from quarry.functions.text import (
 )
 from quarry.operators.ranking import global_rank, top_k, top_k_per_group
 from quarry.operators.wordcount import approx_top_tokens, char_counts, count_tokens, merge_case_counts
-from quarry.session import table
+from quarry.session import fresh_path, table
 
 TOP_WORDS_K = 20
 TOP_WORDS_PER_FILE_K = 5
@@ -35,6 +36,8 @@ EARLY_WINDOW = 4
 # Counters kept by the frequent-items sketch; its count error stays below
 # about 3.5 / 16384 of all tokens, under the 0.1% the report promises.
 APPROX_TRACKED = 16384
+# Line numbers that one row of the word index covers.
+INDEX_BLOCK = 1 << 16
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -133,6 +136,30 @@ def sort_by_last_element(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("file_name", "last_count", "rank")
 
 
+def write_word_index(lines: DataFrame, path: str, block_lines: int = INDEX_BLOCK) -> DataFrame:
+    """Write a search index of ``lines`` (file_name, line_no, value) to the new folder ``path`` and return it.
+
+    It holds (word, file_name, block, line_nos, n): the lines of a file on
+    which a word stands, ascending, and how often it occurs there. A row covers
+    ``block_lines`` line numbers, so the commonest word of the longest file is
+    spread over many rows. Files are in word order: a search for a few words,
+    such as ``index.where("word = 'sea'")``, skips nearly all of them.
+    """
+    words = lines.select("file_name", "line_no", F.floor(F.col("line_no") / block_lines).alias("block"),
+                         F.explode(bare_words("value")).alias("word"))
+    index = words.groupBy("word", "file_name", "block").agg(
+        F.array_sort(F.collect_set("line_no")).alias("line_nos"), F.count(F.lit(1)).alias("n"))
+    index.repartitionByRange("word", "file_name", "block").sortWithinPartitions("word", "file_name", "block").write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def word_index(spark: SparkSession, root: str) -> DataFrame:
+    """For every word and file, the numbers of the lines where it stands and its occurrences, from a stored index."""
+    index = write_word_index(_lines(spark, root), fresh_path(spark, "word-index"))
+    return index.groupBy("word", "file_name").agg(
+        F.array_sort(F.flatten(F.collect_list("line_nos"))).alias("line_nos"), F.sum("n").alias("n"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over a view named text_lines.
 _WS = UNICODE_SPACE_RUN
 _WS_TOKENS = f"list_filter(regexp_split_to_array(lower(value), '{_WS}'), lambda x: x <> '')"
@@ -206,3 +233,9 @@ WITH per_line AS (SELECT file_name, line_no, len({_WS_TOKENS_CASED}) AS c FROM t
      per_file AS (SELECT file_name, arg_max(c, line_no)::INTEGER AS last_count FROM per_line GROUP BY file_name)
 SELECT file_name, last_count, (row_number() OVER (ORDER BY last_count, file_name))::INTEGER AS rank FROM per_file
 """
+
+WORD_INDEX_SQL = rf"""
+SELECT word, file_name, coalesce(list_sort(list(DISTINCT line_no) FILTER (WHERE line_no IS NOT NULL)), []) AS line_nos, count(*)::BIGINT AS n
+FROM (SELECT file_name, line_no, regexp_replace(unnest({_WS_TOKENS}), '^[\pP\pS]+|[\pP\pS]+$', '', 'g') AS word FROM text_lines)
+WHERE word <> '' GROUP BY word, file_name
+"""

@@ -71,7 +71,7 @@ class Selector:
     ``keep_attr``: attribute returned as ``attr``. ``child_tag`` (with optional
     ``child_attr`` that must be present): the first such descendant is found,
     its text returned as ``child_text`` and ``child_keep_attr`` as
-    ``child_attr``. ``ordinals``: if set, only these match positions are
+    ``child_attr``; ``child_number`` 1 asks for the second, and so on. ``ordinals``: if set, only these match positions are
     returned (all are still counted).
     """
 
@@ -84,6 +84,7 @@ class Selector:
     child_tag: str | None = None
     child_attr: str | None = None
     child_keep_attr: str | None = None
+    child_number: int = 0
     ordinals: frozenset | None = None
 
     def matches(self, tag: str, attrs: dict) -> bool:
@@ -107,7 +108,7 @@ class Selector:
 
 
 class _Match:
-    __slots__ = ("sel", "ordinal", "text", "attr", "child_text", "child_attr", "has_child")
+    __slots__ = ("sel", "ordinal", "text", "attr", "child_text", "child_attr", "has_child", "children")
 
     def __init__(self, sel: int, ordinal: int, attr):
         self.sel, self.ordinal, self.attr = sel, ordinal, attr
@@ -115,6 +116,7 @@ class _Match:
         self.child_text: list[str] | None = None
         self.child_attr = None
         self.has_child = False
+        self.children = 0
 
 
 class _Open:
@@ -191,7 +193,9 @@ class _Extractor(HTMLParser):
         if self.waiting:
             still = []
             for m in self.waiting:
-                if self.selectors[m.sel].child_matches(tag, amap):
+                fits = self.selectors[m.sel].child_matches(tag, amap)
+                m.children += fits
+                if fits and m.children > self.selectors[m.sel].child_number:
                     m.has_child = True
                     m.child_text = []
                     keep = self.selectors[m.sel].child_keep_attr

@@ -10,6 +10,7 @@ CASES = [
     (tl.word_frequency_sorted, tl.WORD_FREQUENCY_SORTED_SQL),
     (tl.top_words, tl.TOP_WORDS_SQL),
     (tl.top_words_per_file, tl.TOP_WORDS_PER_FILE_SQL),
+    (tl.word_index, tl.WORD_INDEX_SQL),
     (tl.char_frequency, tl.CHAR_FREQUENCY_SQL),
     (tl.tail_pattern_count, tl.TAIL_PATTERN_COUNT_SQL),
     (tl.count_matching_ends, tl.COUNT_MATCHING_ENDS_SQL),
