@@ -36,7 +36,9 @@ RULES = {
     "digits": ("n_digits > 0.4 * word_chars", "n_digits < 0.1 * word_chars"),
 }
 # Weight of the starting belief about each rule, as a share of the number of documents.
-PRIOR_SHARE = 0.5
+PRIOR_SHARE = 0.005
+# Every rule is taken to be wrong at least so often, so that a single bad vote can't outweigh many good ones.
+LEAST_ERROR = 0.02
 ROUNDS = 200
 
 
@@ -46,13 +48,14 @@ def votes() -> list[Column]:
             for name, (bad, good) in RULES.items()]
 
 
-def fit_votes(patterns: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray]:
-    """Log-odds of a good document: a constant, and an addend per rule for a bad and a good vote.
+def fit_accuracies(patterns: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The share of good documents, and how often each rule that votes says "bad" of good and of bad ones.
 
     ``patterns`` holds distinct vote combinations and ``times`` how often each
     occurs. Rules are taken to be independent given the document's quality.
-    They start as mostly right; that belief keeps a small, fixed weight, so a
-    rule that never votes one way keeps it and "good" cannot swap with "bad".
+    They start as mostly right; that belief keeps a small weight, so a rule
+    that never votes keeps it, and the votes decide about all others. A "bad"
+    vote never speaks for a document.
     """
     total = max(float(times.sum()), 1.0)
     good, bad = (patterns > 0).astype(float), (patterns < 0).astype(float)
@@ -65,8 +68,15 @@ def fit_votes(patterns: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarra
         is_bad = times - is_good
         on_good = (is_good @ bad + weight * 0.02) / (is_good @ (good + bad) + weight)
         on_bad = (is_bad @ bad + weight * 0.4) / (is_bad @ (good + bad) + weight)
-        on_bad = np.maximum(on_bad, on_good)  # a "bad" vote never speaks for a document
+        on_good = np.clip(on_good, LEAST_ERROR, 1 - LEAST_ERROR)
+        on_bad = np.clip(on_bad, on_good, 1 - LEAST_ERROR)
         share = (is_good.sum() + 0.8 * weight) / (total + weight)
+    return float(share), on_good, on_bad
+
+
+def fit_votes(patterns: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray]:
+    """Log-odds of a good document: a constant, and an addend per rule for a bad and a good vote."""
+    share, on_good, on_bad = fit_accuracies(patterns, times)
     return float(np.log(share / (1 - share))), np.stack([np.log(on_good / on_bad), np.log((1 - on_good) / (1 - on_bad))], axis=1)
 
 

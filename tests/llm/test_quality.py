@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.quality_classifier import isotonic, quality_scores, score_documents
-from quarry.llm.quality_rules import fit_votes, judge, keep_good
+from quarry.llm.quality_rules import fit_accuracies, fit_votes, judge, keep_good
 from quarry.llm.text_stats import repeated_window_words, text_counts
 from tests.llm.helpers import DOCS_SCHEMA, documents, odd_documents
 
@@ -37,6 +37,24 @@ def test_votes_recover_planted_accuracies():
     assert ((odds > 0) == good).mean() > 0.97
 
 
+def single_steps(votes, share, on_good, on_bad):
+    """One step of expectation-maximisation over single documents, without any starting belief."""
+    odds = [share / (1 - share) * np.prod([(b / g) if v < 0 else (1 - b) / (1 - g) for v, g, b in zip(row, on_bad, on_good)]) for row in votes]
+    good = np.array(odds) / (1 + np.array(odds))
+    bad_vote = votes < 0
+    return good.mean(), good @ bad_vote / good.sum(), (1 - good) @ bad_vote / (1 - good).sum()
+
+
+def test_the_votes_decide_how_far_each_rule_is_trusted():
+    rng, planted = np.random.default_rng(1), np.array([0.95, 0.2, 0.95, 0.2, 0.6, 0.6, 0.8, 0.4])
+    good = rng.random(20_000) < 0.9
+    votes = np.where(rng.random((20_000, 8)) < np.where(good[:, None], 0.03, planted), -1, 1)
+    patterns, times = np.unique(votes, axis=0, return_counts=True)
+    found = fit_accuracies(patterns.astype(float), times.astype(float))
+    assert abs(found[0] - 0.9) < 0.02 and np.abs(found[1] - 0.03).max() < 0.02 and np.abs(found[2] - planted).max() < 0.05
+    assert all(np.abs(a - b).max() < 0.03 for a, b in zip(found, single_steps(votes, *found)))
+
+
 def test_rules_keep_text_and_reject_noise(spark):
     rng = random.Random(5)
     words = ["".join(x) for x in product("bdklmnprst", "aeiou", "nrst")]
