@@ -41,6 +41,8 @@ BATCH = 8192
 SCORE_TOKENS = 1 << 14
 # Output weights follow the mean gradient of a batch at this multiple of the rate for context tokens.
 OUTPUT_RATE = 10.0
+# Exponentials of numbers between minus this and this, and sums of them, fit 32-bit floats.
+SAFE_SCORE = 60.0
 # Distinct words that a task holds at a time.
 HELD_WORDS = 300_000
 # Lengths in bytes of the beginnings and endings that can become tokens.
@@ -106,11 +108,12 @@ class Network:
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target id given the ids around it."""
         order, choice = by_choice(target, self.classes)
-        units = self.units(around[order])
-        found = _log_softmax_at(units @ self.first + self.first_bias, choice)
+        units = self.units(np.take(around, order, axis=0))
+        found = _log_softmax_at(units @ self.first + self.first_bias, choice, _largest(self.first, self.first_bias))
         scores, _ = self._members(units, choice)
         direct = len(target) - len(scores)
-        found[direct:] += _log_softmax_at(scores, (target[order[direct:]] - DIRECT) % self.classes)
+        members = (target[order[direct:]] - DIRECT) % self.classes
+        found[direct:] += _log_softmax_at(scores, members, _largest(self.words, self.word_bias))
         out = np.empty_like(found)
         out[order] = found
         return out
@@ -118,15 +121,16 @@ class Network:
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on a batch."""
         order, choice = by_choice(target, self.classes)
-        around = around[order]
+        around = np.take(around, order, axis=0)
         units = self.units(around)
-        error = _softmax_error(units @ self.first + self.first_bias, choice)
+        error = _softmax_error(units @ self.first + self.first_bias, choice, _largest(self.first, self.first_bias))
         back = error @ self.first.T
         step = OUTPUT_RATE * rate / len(target)
-        self.first -= step * (units.T @ error)
-        self.first_bias -= step * error.sum(axis=0)
+        self.first -= step * (error.T @ units).T
+        self.first_bias -= step * (np.ones(len(error), error.dtype) @ error)
         scores, spans = self._members(units, choice)
-        error = _softmax_error(scores, (target[order[len(target) - len(scores):]] - DIRECT) % self.classes)
+        members = (target[order[len(target) - len(scores):]] - DIRECT) % self.classes
+        error = _softmax_error(scores, members, _largest(self.words, self.word_bias))
         for c, rows, own in spans:
             part = error[own]
             back[rows] += part @ self.words[c].T
@@ -148,18 +152,37 @@ def by_choice(target: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]
     return order, choice[order]
 
 
-def _log_softmax_at(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    chosen = logits[np.arange(len(at)), at]
-    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+def _largest(weights: np.ndarray, bias: np.ndarray) -> float:
+    """A bound of all scores that these output weights can give, as hidden units lie between -1 and 1."""
+    return float((np.abs(weights).sum(axis=-2) + np.abs(bias)).max())
 
 
-def _softmax_error(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
+def _exponentials(logits: np.ndarray, largest: float) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of ``logits``, in their place, and the sum of every row.
+
+    Only scores that could leave the range of 32-bit numbers are shifted by
+    their row's maximum first, which costs more than all the rest.
+    """
+    if not largest < SAFE_SCORE:
+        logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    logits[np.arange(len(at)), at] -= 1
-    return logits
+    return logits, logits @ np.ones(logits.shape[1], logits.dtype)
+
+
+def _log_softmax_at(logits: np.ndarray, at: np.ndarray, largest: float) -> np.ndarray:
+    rows = np.arange(len(at))
+    if not largest < SAFE_SCORE:
+        logits -= logits.max(axis=1, keepdims=True)
+        largest = 0.0
+    chosen = logits[rows, at]
+    return chosen - np.log(_exponentials(logits, largest)[1])
+
+
+def _softmax_error(logits: np.ndarray, at: np.ndarray, largest: float) -> np.ndarray:
+    shares, total = _exponentials(logits, largest)
+    shares *= (1 / total)[:, None]
+    shares[np.arange(len(at)), at] -= 1
+    return shares
 
 
 def starting_network(counts: np.ndarray, classes: int) -> Network:

@@ -4,8 +4,9 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
-from quarry.llm.language_model import pseudo_likelihood
+from quarry.llm.language_model import DIRECT, SIDES, Network, pseudo_likelihood
 from quarry.llm.vector_search import nearest
 from quarry.llm.warc import FIRST_LINE, read_archives, write_archives
 from tests.llm.helpers import DOCS_SCHEMA, documents, odd_documents
@@ -52,6 +53,26 @@ def test_text_in_order_is_likelier_than_shuffled_text(spark):
     assert np.mean([got[i] for i in range(100)]) > np.mean([got[1200 + i] for i in range(100)]) + 0.1
 
 
+@pytest.mark.parametrize("scale", [0.3, 40.0])  # the larger weights leave the range of plain 32-bit exponentials
+def test_log_probabilities_against_the_whole_vocabulary(scale):
+    rng, classes = np.random.default_rng(2), 5
+    size = DIRECT + classes * classes
+    net = Network.of(np.concatenate([rng.normal(size=s).ravel() * scale for s in Network.shapes(classes)]), classes)
+    around = rng.integers(0, size, (6, len(SIDES)))
+    got = np.array([net.log_probabilities(around, np.full(6, t)) for t in range(size)], float)
+
+    def shares(scores):
+        scores = np.exp(scores - scores.max())
+        return scores / scores.sum()
+
+    for row, context in enumerate(around):
+        units = np.tanh(net.hidden.astype(float) + sum(net.context[k, i].astype(float) for k, i in enumerate(context)))
+        first = shares(units @ net.first + net.first_bias)
+        members = [first[DIRECT + c] * shares(units @ net.words[c] + net.word_bias[c]) for c in range(classes)]
+        direct = np.concatenate([first[:DIRECT], *members])
+        assert abs(direct.sum() - 1) < 1e-9 and np.abs(np.exp(got[:, row]) - direct).max() < 1e-3
+
+
 def test_rare_words_are_scored_by_their_context(spark):
     common = [f"w{i}" for i in range(5000)]
     texts = [" ".join(common)] * 2 + ["w1 zebra w2 w3 xylem w4", "w1 xylem w2 w3 zebra w4"]
