@@ -10,7 +10,8 @@ each; all others are spelled with tokens for frequent beginnings and endings of
 words and, where these do not fit, single bytes. So every word is predicted and
 serves as context, however rare. The vocabulary grows with the square root of
 the corpus. The network first decides between the very commonest tokens and
-classes of the others, and only then, if need be, between the tokens of a class.
+classes of the others, and only then, if need be, between the subclasses of a
+class and the tokens of a subclass.
 
 Training runs where the data lies. Every task starts from the same weights,
 learns from its documents, and returns its weights; Spark averages them, and
@@ -34,7 +35,7 @@ from quarry.llm.common import keep
 from quarry.session import table
 
 DIRECT, HIDDEN = 32, 32
-LEAST_CLASSES = 64
+LEAST_SIDE = 16
 EDGE = 0  # id of "beyond the text"
 SIDES = (-2, -1, 1, 2)
 BATCH = 8192
@@ -50,42 +51,46 @@ PIECE_BYTES = range(2, 7)
 # A task learns from about so many tokens for each of the vocabulary, so that the weights sent stay in proportion to the text.
 TRAINER_SHARE = 1000
 SLICE = 1 << 14
-TEXTS = 2000
+TEXTS = 500
 
 
 @dataclass
 class Network:
-    """Weights: context tokens at each side position to hidden units, and those to first choices and class members.
+    """Weights: context tokens at each side position to hidden units, and those to three levels of choices.
 
-    There are as many classes as members of each.
+    The first choice is between the commonest tokens and ``side`` classes of the
+    others. A class has ``side`` subclasses, and a subclass ``side`` tokens.
     """
 
     context: np.ndarray
     hidden: np.ndarray
     first: np.ndarray
     first_bias: np.ndarray
-    words: np.ndarray
-    word_bias: np.ndarray
+    second: np.ndarray
+    second_bias: np.ndarray
+    third: np.ndarray
+    third_bias: np.ndarray
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, f.name).ravel() for f in fields(self)])
 
     @staticmethod
-    def shapes(classes: int) -> list[tuple[int, ...]]:
+    def shapes(side: int) -> list[tuple[int, ...]]:
         """Shapes of the weights, in the order of the fields."""
-        return [(len(SIDES), DIRECT + classes * classes, HIDDEN), (HIDDEN,), (HIDDEN, DIRECT + classes), (DIRECT + classes,),
-                (classes, HIDDEN, classes), (classes, classes)]
+        widths = [(1, DIRECT + side), (side, side), (side * side, side)]
+        choices = [shape for nodes, width in widths for shape in ((nodes, HIDDEN, width), (nodes, width))]
+        return [(len(SIDES), DIRECT + side ** 3, HIDDEN), (HIDDEN,), *choices]
 
     @staticmethod
-    def of(flat: np.ndarray, classes: int) -> Network:
+    def of(flat: np.ndarray, side: int) -> Network:
         """The network whose ``flat`` weights these are; they are copied."""
-        shapes = Network.shapes(classes)
+        shapes = Network.shapes(side)
         ends = np.cumsum([math.prod(shape) for shape in shapes])
         return Network(*[part.reshape(shape).astype(np.float32) for part, shape in zip(np.split(flat, ends[:-1]), shapes)])
 
     @property
-    def classes(self) -> int:
-        return len(self.word_bias)
+    def side(self) -> int:
+        return len(self.second)
 
     def units(self, around: np.ndarray) -> np.ndarray:
         total = self.hidden + np.take(self.context[0], around[:, 0], axis=0)
@@ -93,63 +98,77 @@ class Network:
             total += np.take(self.context[k], around[:, k], axis=0)
         return np.tanh(total, out=total)
 
-    def _members(self, units: np.ndarray, choice: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice, slice]]]:
-        """Scores of the members of each row's class, and (class, its rows, its rows among those with a class).
+    def levels(self, target: np.ndarray) -> Iterator[tuple]:
+        """Per level: weights, bias, the first row that has a choice there, and every such row's node and choice.
 
-        Rows are in order of ``choice``; those that need no class come first and have no scores.
+        ``target`` is in ascending order, so the rows of a node lie together.
         """
-        ends = np.searchsorted(choice, np.arange(DIRECT, DIRECT + self.classes + 1)).tolist()
-        spans = [(c, slice(a, b), slice(a - ends[0], b - ends[0])) for c, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
-        scores = np.take(self.word_bias, choice[ends[0]:] - DIRECT, axis=0)
-        for c, rows, own in spans:
-            scores[own] += units[rows] @ self.words[c]
-        return scores, spans
+        direct = int(np.searchsorted(target, DIRECT))
+        rest = target[direct:] - DIRECT
+        group = rest // self.side
+        top = group // self.side
+        yield self.first, self.first_bias, 0, np.zeros_like(target), np.concatenate([target[:direct], top + DIRECT])
+        yield self.second, self.second_bias, direct, top, group - top * self.side
+        yield self.third, self.third_bias, direct, group, rest - group * self.side
 
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target id given the ids around it."""
-        order, choice = by_choice(target, self.classes)
-        units = self.units(np.take(around, order, axis=0))
-        found = _log_softmax_at(units @ self.first + self.first_bias, choice, _largest(self.first, self.first_bias))
-        scores, _ = self._members(units, choice)
-        direct = len(target) - len(scores)
-        members = (target[order[direct:]] - DIRECT) % self.classes
-        found[direct:] += _log_softmax_at(scores, members, _largest(self.words, self.word_bias))
+        order = ascending(target, len(self.context[0]))
+        units, target = self.units(np.take(around, order, axis=0)), target[order]
+        found = np.zeros(len(target), np.float32)
+        for weights, bias, start, node, choice in self.levels(target):
+            scores = _scores(units[start:], weights, bias, node, _spans(node))
+            found[start:] += _log_softmax_at(scores, choice, _largest(weights, bias))
         out = np.empty_like(found)
         out[order] = found
         return out
 
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step of gradient descent on a batch."""
-        order, choice = by_choice(target, self.classes)
-        around = np.take(around, order, axis=0)
+        order = ascending(target, len(self.context[0]))
+        around, target = np.take(around, order, axis=0), target[order]
         units = self.units(around)
-        error = _softmax_error(units @ self.first + self.first_bias, choice, _largest(self.first, self.first_bias))
-        back = error @ self.first.T
-        step = OUTPUT_RATE * rate / len(target)
-        self.first -= step * (error.T @ units).T
-        self.first_bias -= step * (np.ones(len(error), error.dtype) @ error)
-        scores, spans = self._members(units, choice)
-        members = (target[order[len(target) - len(scores):]] - DIRECT) % self.classes
-        error = _softmax_error(scores, members, _largest(self.words, self.word_bias))
-        for c, rows, own in spans:
-            part = error[own]
-            back[rows] += part @ self.words[c].T
-            step = OUTPUT_RATE * rate / (len(part) + 8)
-            self.words[c] -= step * (units[rows].T @ part)
-            self.word_bias[c] -= step * part.sum(axis=0)
+        back = np.zeros_like(units)
+        for weights, bias, start, node, choice in self.levels(target):
+            spans, here, passed = _spans(node), units[start:], back[start:]
+            error = _softmax_error(_scores(here, weights, bias, node, spans), choice, _largest(weights, bias))
+            for n, rows in spans:
+                part, own = error[rows], weights[n]
+                passed[rows] += part @ own.T
+                part *= OUTPUT_RATE * rate / (len(part) + 8)
+                own -= here[rows].T @ part
+            if spans:
+                bias[[n for n, _ in spans]] -= np.add.reduceat(error, [rows.start for _, rows in spans], axis=0)
         back *= rate * (1 - units * units)
         self.hidden -= OUTPUT_RATE / len(target) * back.sum(axis=0)
-        flat, change = self.context.reshape(-1), back.ravel()  # numpy adds at repeated places fast in one dimension only
+        # numpy adds at repeated places fast in one dimension only, and two numbers at a time if they pass as a complex one.
+        flat, change = self.context.reshape(-1).view(np.complex64), back.ravel().view(np.complex64)
         for k in range(len(SIDES)):
-            first = (around[:, k] + k * self.context.shape[1]) * HIDDEN
-            np.subtract.at(flat, (first[:, None] + np.arange(HIDDEN)).ravel(), change)
+            first = (around[:, k] + k * self.context.shape[1]) * (HIDDEN // 2)
+            np.subtract.at(flat, (first[:, None] + np.arange(HIDDEN // 2)).ravel(), change)
 
 
-def by_choice(target: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ids by the network's first choice for them (the token itself, or its class), and the choices so ordered."""
-    choice = np.where(target < DIRECT, target, DIRECT + (target - DIRECT) // classes)
-    order = np.argsort(choice.astype(np.uint16), kind="stable")  # 16 bits sort much faster
-    return order, choice[order]
+def ascending(target: np.ndarray, size: int) -> np.ndarray:
+    """The order that sorts ``target``, ids below ``size``."""
+    return np.argsort(target.astype(np.min_scalar_type(size)), kind="stable")  # 16 bits sort much faster
+
+
+def _spans(node: np.ndarray) -> list[tuple[int, slice]]:
+    """(node, its rows) for every run of equal numbers."""
+    if not len(node):
+        return []
+    starts = np.concatenate([[0], np.flatnonzero(node[1:] != node[:-1]) + 1])
+    ends = [*starts[1:].tolist(), len(node)]
+    return [(n, slice(a, b)) for n, a, b in zip(node[starts].tolist(), starts.tolist(), ends)]
+
+
+def _scores(units: np.ndarray, weights: np.ndarray, bias: np.ndarray, node: np.ndarray, spans: list[tuple[int, slice]]) -> np.ndarray:
+    """The scores of every choice that a row's node offers."""
+    scores = np.empty((len(node), bias.shape[1]), np.float32)
+    for n, rows in spans:
+        np.matmul(units[rows], weights[n], out=scores[rows])
+    scores += np.take(bias, node, axis=0)
+    return scores
 
 
 def _largest(weights: np.ndarray, bias: np.ndarray) -> float:
@@ -185,16 +204,17 @@ def _softmax_error(logits: np.ndarray, at: np.ndarray, largest: float) -> np.nda
     return shares
 
 
-def starting_network(counts: np.ndarray, classes: int) -> Network:
+def starting_network(counts: np.ndarray, side: int) -> Network:
     """A network that gives every id its share of ``counts``, whatever is around it."""
-    shapes = Network.shapes(classes)
-    share = np.log(np.maximum(counts, 1e-3) / max(counts.sum(), 1.0))
-    words = share[DIRECT:].reshape(classes, classes)
-    by_class = np.log(np.exp(words).sum(axis=1))
+    shapes = Network.shapes(side)
+    share = np.maximum(counts, 1e-3) / max(counts.sum(), 1.0)
+    third = share[DIRECT:].reshape(side * side, side)
+    second = third.sum(axis=1).reshape(side, side)
+    first = np.concatenate([share[:DIRECT], second.sum(axis=1)])[None]
     context = np.random.default_rng(5).normal(scale=0.1, size=shapes[0])
-    parts = [context, np.zeros(HIDDEN), np.zeros(shapes[2]), np.concatenate([share[:DIRECT], by_class]),
-             np.zeros(shapes[4]), words - by_class[:, None]]
-    return Network(*[p.astype(np.float32) for p in parts])
+    biases = [np.log(level / level.sum(axis=1, keepdims=True)) for level in (first, second, third)]
+    choices = [part for shape, bias in zip(shapes[2::2], biases) for part in (np.zeros(shape), bias)]
+    return Network(*[p.astype(np.float32) for p in (context, np.zeros(HIDDEN), *choices)])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -267,7 +287,7 @@ def encode(docs: DataFrame, tokens: list[bytes], kind: np.dtype) -> DataFrame:
         for batch in batches:
             texts = [(text or "").encode().lower().split() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": [len(t) for t in texts],
-                                "ids": [b"".join([known[w] for w in t]) for t in texts]})
+                                "ids": [b"".join(map(known.__getitem__, t)) for t in texts]})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_words long, ids binary")
 
@@ -295,27 +315,31 @@ def _padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     ids = np.concatenate([edge, *[part for t in texts for part in (t, edge)]])
     places = np.flatnonzero(ids != EDGE)
     lengths = np.array([len(t) for t in texts])
-    return ids.astype(np.int64), places, places - np.repeat(np.cumsum(lengths + 2) - lengths, lengths)
+    return ids, places, places - np.repeat(np.cumsum(lengths + 2) - lengths, lengths)
+
+
+def _windows(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids around every place, and those at it."""
+    return ids[places[:, None] + np.array(SIDES)].astype(np.intp), ids[places].astype(np.intp)
 
 
 def train(encoded: DataFrame, network: Network, tokens: int, kind: np.dtype, rounds: int = 2, rate: float = 0.1) -> Network:
     """Learn from every token once, a part of each document's in each round; tasks' weights are averaged after each."""
-    classes = network.classes
-    rows = encoded.select("ids").coalesce(max(1, math.ceil(tokens / (TRAINER_SHARE * classes * classes))))
+    side = network.side
+    rows = encoded.select("ids").coalesce(max(1, math.ceil(tokens / (TRAINER_SHARE * side ** 3))))
     context = encoded.sparkSession.sparkContext
     for turn in range(rounds):
         start = context.broadcast(network.flat())
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own = Network.of(start.value, classes)
+            own = Network.of(start.value, side)
             rng, seen = np.random.default_rng(turn), 0
             for batch in batches:
                 for at in range(0, len(batch), TEXTS):
                     ids, places, numbers = _padded([np.frombuffer(b, kind) for b in batch["ids"].iloc[at:at + TEXTS]])
                     places = rng.permutation(places[numbers % rounds == turn])
                     for a in range(0, len(places), BATCH):
-                        here = places[a:a + BATCH]
-                        own.learn(ids[here[:, None] + np.array(SIDES)], ids[here], rate / (1 + turn))
+                        own.learn(*_windows(ids, places[a:a + BATCH]), rate / (1 + turn))
                     seen += len(places)
             flat = own.flat()
             cuts = range(0, len(flat), SLICE)
@@ -334,16 +358,16 @@ def train(encoded: DataFrame, network: Network, tokens: int, kind: np.dtype, rou
         schema = "part int, seen long, weights binary"
         parts = rows.mapInPandas(run, schema).repartition("part").mapInPandas(average, schema).orderBy("part").collect()
         if parts and parts[0]["seen"]:
-            network = Network.of(np.frombuffer(b"".join(p["weights"] for p in parts), np.float32), classes)
+            network = Network.of(np.frombuffer(b"".join(p["weights"] for p in parts), np.float32), side)
     return network
 
 
 def score(encoded: DataFrame, network: Network, kind: np.dtype) -> DataFrame:
     """(doc_id, n_words, log_probability) of every encoded document."""
-    shared, classes = encoded.sparkSession.sparkContext.broadcast(network.flat()), network.classes
+    shared, side = encoded.sparkSession.sparkContext.broadcast(network.flat()), network.side
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = Network.of(shared.value, classes)
+        net = Network.of(shared.value, side)
         for whole in batches:
             for at in range(0, len(whole), TEXTS):
                 batch = whole.iloc[at:at + TEXTS]
@@ -351,8 +375,7 @@ def score(encoded: DataFrame, network: Network, kind: np.dtype) -> DataFrame:
                 ids, places, _ = _padded(texts)
                 each = np.zeros(len(places))
                 for a in range(0, len(places), SCORE_TOKENS):
-                    here = places[a:a + SCORE_TOKENS]
-                    each[a:a + SCORE_TOKENS] = net.log_probabilities(ids[here[:, None] + np.array(SIDES)], ids[here])
+                    each[a:a + SCORE_TOKENS] = net.log_probabilities(*_windows(ids, places[a:a + SCORE_TOKENS]))
                 sums = np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), weights=each, minlength=len(texts))
                 yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": batch["n_words"], "log_probability": sums})
 
@@ -368,12 +391,12 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     """
     counts = keep(count_words(docs), "word-counts")
     words = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    classes = max(LEAST_CLASSES, math.ceil(words ** 0.25))
-    size = DIRECT + classes * classes
+    side = max(LEAST_SIDE, math.ceil(words ** (1 / 6)))
+    size = DIRECT + side ** 3
     kind = np.min_scalar_type(size)
     encoded = keep(encode(docs, choose_tokens(counts, size - 1), kind), "encoded-documents")
     known = count_ids(encoded, size, kind)
-    scored = score(encoded, train(encoded, starting_network(known, classes), int(known.sum()), kind), kind)
+    scored = score(encoded, train(encoded, starting_network(known, side), int(known.sum()), kind), kind)
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
 
 

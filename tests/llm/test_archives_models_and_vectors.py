@@ -55,9 +55,9 @@ def test_text_in_order_is_likelier_than_shuffled_text(spark):
 
 @pytest.mark.parametrize("scale", [0.3, 40.0])  # the larger weights leave the range of plain 32-bit exponentials
 def test_log_probabilities_against_the_whole_vocabulary(scale):
-    rng, classes = np.random.default_rng(2), 5
-    size = DIRECT + classes * classes
-    net = Network.of(np.concatenate([rng.normal(size=s).ravel() * scale for s in Network.shapes(classes)]), classes)
+    rng, side = np.random.default_rng(2), 3
+    size = DIRECT + side ** 3
+    net = Network.of(np.concatenate([rng.normal(size=s).ravel() * scale for s in Network.shapes(side)]), side)
     around = rng.integers(0, size, (6, len(SIDES)))
     got = np.array([net.log_probabilities(around, np.full(6, t)) for t in range(size)], float)
 
@@ -67,12 +67,32 @@ def test_log_probabilities_against_the_whole_vocabulary(scale):
 
     for row, context in enumerate(around):
         units = np.tanh(net.hidden.astype(float) + sum(net.context[k, i].astype(float) for k, i in enumerate(context)))
-        first = shares(units @ net.first + net.first_bias)
-        members = [first[DIRECT + c] * shares(units @ net.words[c] + net.word_bias[c]) for c in range(classes)]
-        direct = np.concatenate([first[:DIRECT], *members])
+        first = shares(units @ net.first[0] + net.first_bias[0])
+        second = np.concatenate([first[DIRECT + c] * shares(units @ net.second[c] + net.second_bias[c]) for c in range(side)])
+        third = [second[c] * shares(units @ net.third[c] + net.third_bias[c]) for c in range(side * side)]
+        direct = np.concatenate([first[:DIRECT], *third])
         assert abs(direct.sum() - 1) < 1e-9 and np.abs(np.exp(got[:, row]) - direct).max() < 1e-3
 
 
+def test_a_step_of_learning_follows_the_gradient():
+    rng, side = np.random.default_rng(4), 3
+    weights = np.concatenate([rng.normal(size=s).ravel() * 0.3 for s in Network.shapes(side)])
+    around, target = rng.integers(0, DIRECT + side ** 3, (300, len(SIDES))), rng.integers(0, DIRECT + side ** 3, 300)
+
+    def likelihood(flat):
+        return Network.of(flat, side).log_probabilities(around, target).sum(dtype=float)
+
+    net, rate = Network.of(weights, side), 1e-3
+    net.learn(around, target, rate)
+    context = slice(0, net.context.size)  # context weights follow the plain gradient, so one entry can be checked by itself
+    step = net.flat()[context] - weights[context]
+    for at in np.argsort(-np.abs(step))[:5]:
+        moved = np.zeros(len(weights))
+        moved[at] = 0.01
+        slope = (likelihood(weights + moved) - likelihood(weights - moved)) / 0.02
+        assert step[at] == pytest.approx(rate * slope, rel=0.05)
+
+
 def test_rare_words_are_scored_by_their_context(spark):
     common = [f"w{i}" for i in range(5000)]
     texts = [" ".join(common)] * 2 + ["w1 zebra w2 w3 xylem w4", "w1 xylem w2 w3 zebra w4"]
