@@ -35,12 +35,19 @@ CHUNK_SCHEMA = ("page_id long, record_type string, refers_to long, chunk int, la
                 "payload_digest string, payload string")
 
 
-def payload_chunks(payload: str, chunk_chars: int) -> list[str]:
-    """Cut a payload every ``chunk_chars`` characters and inside every text that could begin a record's first line."""
-    cuts = {*range(chunk_chars, len(payload), chunk_chars)}
-    cuts |= {m.start() + 1 for m in re.finditer(re.escape(VERSION), payload)}
-    bounds = [0, *sorted(cuts), len(payload)]
-    return [payload[a:b] for a, b in zip(bounds, bounds[1:])]
+def payload_chunks(payload: str, chunk_chars: int) -> Iterator[str]:
+    """Cut a payload after ``chunk_chars`` characters and inside every text that could begin a record's first line.
+
+    An empty payload is one empty chunk.
+    """
+    start, end = 0, -1
+    while end < len(payload):
+        end = min(start + chunk_chars, len(payload))
+        at = payload.find(VERSION, start, end + len(VERSION) - 1)
+        if at >= 0:
+            end = min(end, at + 1)
+        yield payload[start:end]
+        start = end
 
 
 def _record(kind: str, record_id: str, url: str, date: str, block: str, more: dict) -> str:
@@ -54,21 +61,24 @@ def page_records(page_id: int | None, url: str | None, html: str | None, refers_
     """The WARC records of one page."""
     name, payload = f"urn:page:{'' if page_id is None else page_id}", html or ""
     url = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
-    data = payload.encode()
-    more = {"WARC-Payload-Digest": f"sha1:{hashlib.sha1(data).hexdigest()}", "Payload-Length": len(data),
+    digest, size, count = hashlib.sha1(), 0, 0
+    for chunk in payload_chunks(payload, chunk_chars):
+        data = chunk.encode()
+        digest.update(data)
+        size, count = size + len(data), count + 1
+    more = {"WARC-Payload-Digest": f"sha1:{digest.hexdigest()}", "Payload-Length": size,
             "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
         yield _record("revisit", name, url, date, HTTP_HEAD, more | {
             "WARC-Refers-To": f"<urn:page:{refers_to}>",
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"})
         return
-    chunks = payload_chunks(payload, chunk_chars)
-    for number, chunk in enumerate(chunks, 1):
-        segment = {"WARC-Segment-Number": number} if len(chunks) > 1 else {}
+    for number, chunk in enumerate(payload_chunks(payload, chunk_chars), 1):
+        segment = {"WARC-Segment-Number": number} if count > 1 else {}
         if number == 1:
             yield _record("response", name, url, date, HTTP_HEAD + chunk, more | segment)
         else:
-            total = {"WARC-Segment-Total-Length": len((HTTP_HEAD + payload).encode())} if number == len(chunks) else {}
+            total = {"WARC-Segment-Total-Length": len(HTTP_HEAD) + size} if number == count else {}
             yield _record("continuation", f"{name}:{number}", url, date, chunk,
                           segment | {"WARC-Segment-Origin-ID": f"<{name}>"} | total)
 

@@ -8,7 +8,7 @@ import pytest
 
 from quarry.llm.language_model import DIRECT, SIDES, Network, pseudo_likelihood
 from quarry.llm.vector_search import nearest
-from quarry.llm.warc import FIRST_LINE, read_archives, write_archives
+from quarry.llm.warc import FIRST_LINE, payload_chunks, read_archives, write_archives
 from tests.llm.helpers import DOCS_SCHEMA, documents, odd_documents
 
 # Pages made up to look like record boundaries, among others.
@@ -32,6 +32,15 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert sum(r["page_id"] == 14 for r in rows) == 3
 
 
+def test_chunks_are_short_and_never_hold_a_first_line():
+    for page in PAGES:
+        for size in (1, 7, 1000):
+            chunks = list(payload_chunks(page or "", size))
+            assert "".join(chunks) == (page or "") and max(map(len, chunks)) <= size
+            assert all(chunks) or chunks == [""]
+            assert not any("WARC/1.1" in c for c in chunks)
+
+
 def test_archives_of_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "warc"))
     assert read_archives(spark, str(tmp_path / "warc")).count() == 0
