@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.extra_trees import ExtraTreesClassifier
+from quarry.operators.extra_trees import ExtraTreesClassifier, _count_pass
 from quarry.operators.profiling import describe_columns, histogram
 from quarry.plans import terrain as tt
 from tests.helpers import assert_matches_sql, duckdb_over
@@ -67,6 +68,14 @@ def test_extra_trees_separable_data(spark):
     assert np.array_equal(model.feat, again.feat) and np.allclose(model.cut, again.cut)
 
 
+def test_extra_trees_send_one_array_per_tree():
+    batch = pa.RecordBatch.from_pydict({"a": [1.0, 2.0, 3.0, 4.0], "_y": [0, 0, 1, 1]})
+    feat, cut, slots = np.full((2, 3), -1), np.zeros((2, 3)), np.zeros((2, 1), dtype=np.int8)
+    cand, cand_cut = [np.array([[0]])] * 2, [np.array([[2.5]]), np.array([[1.5]])]
+    sent = [r for b in _count_pass([batch], [0, 1], feat, cut, slots, cand, cand_cut, 0, 2) for r in b.to_pylist()]
+    assert {r["tree"]: np.frombuffer(r["data"], dtype=np.int32).tolist() for r in sent} == {0: [2, 0, 0, 2], 1: [1, 0, 1, 2]}
+
+
 def test_holdout_accuracy_of_all_models(spark, sf001):
     rows = {r.model: r for r in tt.terrain_holdout_accuracy(spark, sf001).collect()}
     assert set(rows) == {"forest_raw", "forest_prepared", "extra_trees_prepared"}
