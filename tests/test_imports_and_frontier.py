@@ -28,6 +28,21 @@ def test_process_files_become_one_edge_table(spark, tmp_path):
     assert bad == {(12, "a.exe->b.exe", "no_arrow"), (12, "", "empty"), (7, "x -> ", "empty_side"), (None, "p -> q", "no_sample")}
 
 
+def test_process_files_are_read_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.txt").write_text("a -> b\nno arrow\n")
+    seen, scan = spark.sparkContext.accumulator(0), traces.scan_sample_files
+
+    @F.udf("string")
+    def counted(line):
+        seen.add(1)
+        return line
+
+    monkeypatch.setattr(traces, "scan_sample_files", lambda *a: scan(*a).withColumn("line", counted.asNondeterministic()("line")))
+    edges = traces.import_process_files(spark, str(tmp_path / "in"), str(tmp_path / "edges"), str(tmp_path / "bad"))
+    assert (edges.count(), spark.read.parquet(str(tmp_path / "bad")).count(), seen.value) == (1, 1, 2)
+
+
 def test_typed_csv_infers_types_or_records_what_does_not_fit(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id,size,name\n1,2,a\n2,x,b\n3,4\n5000000000,6,c\n")
     path = str(tmp_path / "t.csv")
